@@ -111,7 +111,7 @@ def month_label(config: RunConfig) -> Column:
     return F.date_format(F.lit(config.run_date), MONTH_FORMAT)
 
 
-def _month_index(months: Column, label: Column) -> Column:
+def month_index(months: Column, label: Column) -> Column:
     """1-based index of the first month cell whose trimmed header equals the label, any case."""
     flags = F.transform(months, lambda m: F.coalesce(F.lower(strip_text(m["header"])) == F.lower(label),
                                                      F.lit(False)))
@@ -124,8 +124,8 @@ def merge_commit_ledger(ledger: DataFrame, amounts: DataFrame, config: RunConfig
     Fails when no ledger row has a cell for the run month.
     """
     label = month_label(config)
-    idx = _month_index(F.col("months"), label)
-    has_month = ledger.filter(_month_index(F.col("months"), label) > 0).exists()
+    idx = month_index(F.col("months"), label)
+    has_month = ledger.filter(month_index(F.col("months"), label) > 0).exists()
     due = amounts.select(F.col("tenant_id").alias("a_tenant"), F.col("contract_name").alias("a_contract"),
                          F.col("amount").alias("a_amount"))
     joined = ledger.join(due, (strip_text(ledger["tenant_id"]) == due["a_tenant"])

@@ -27,7 +27,9 @@ from meterline.operators import (
     usage,
     usage_stats,
 )
+from meterline.plans import jobs
 from meterline.plans.billing_run import BillingRun
+from meterline.plans.storage import scratch_path
 from meterline.sources.tables import read_table
 
 # Landings after this moment arrived after the run's cutoff.
@@ -409,3 +411,59 @@ def platform_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     outbox = publishing.usage_event_outbox(r.billable_detail, r.config)
     totals = events.stored_event_totals(events.flatten_event_pages(r.inputs.event_pages))
     return events.platform_reconciliation(outbox, totals, r.config.run_date)
+
+
+# Jobs that write tables ---------------------------------------------------
+# Each writes under a new folder in the session's shared checkpoint folder and
+# returns what it wrote, read back.
+def process_files_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The monthly run; returns the billable usage it wrote."""
+    return jobs.process_files_run(spark, tables_dir, scratch_path(spark, "process-files"))
+
+
+def export_terms_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The terms upload CSV, read back as text."""
+    return jobs.export_terms_csv(spark, tables_dir, scratch_path(spark, "terms-export"))
+
+
+def export_usage_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The usage upload CSV, read back."""
+    return jobs.export_usage_csv(spark, tables_dir, scratch_path(spark, "usage-export"))
+
+
+def publish_contracts_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish step 1: contract create requests."""
+    return jobs.publish_contracts_run(spark, tables_dir, scratch_path(spark, "publish-contracts"))
+
+
+def publish_obligations_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish step 2: obligation requests."""
+    return jobs.publish_obligations_run(spark, tables_dir, scratch_path(spark, "publish-obligations"))
+
+
+def publish_usage_events_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish step 3: usage event requests."""
+    return jobs.publish_usage_events_run(spark, tables_dir, scratch_path(spark, "publish-usage-events"))
+
+
+def apply_prepaid_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish step 4: prepaid settlement events."""
+    return jobs.apply_prepaid_run(spark, tables_dir, scratch_path(spark, "apply-prepaid"))
+
+
+def prepaid_ledger_update_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The prepaid ledger's new version after posting the run."""
+    return jobs.prepaid_ledger_update_run(spark, tables_dir, scratch_path(spark, "prepaid-ledger"))
+
+
+def commit_ledger_update_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The commit ledger's new version for the run month."""
+    return jobs.commit_ledger_update_run(spark, tables_dir, scratch_path(spark, "commit-ledger"))
+
+
+def event_deletion_run(spark: SparkSession, tables_dir: str, start_date: dt.date | None = None,
+                       dry_run: bool = False) -> DataFrame:
+    """Retract stored events from the start date (default: the run date) on."""
+    return jobs.event_deletion_run(spark, read_table(spark, tables_dir, "event_pages"),
+                                   scratch_path(spark, "event-deletion"),
+                                   start_date or RunConfig().run_date, dry_run)
