@@ -53,11 +53,10 @@ def page_events(body: Column) -> Column:
     return F.coalesce(F.when(is_bare, bare).otherwise(found), F.array().cast("array<string>"))
 
 
-def flatten_event_pages(pages: DataFrame) -> DataFrame:
-    """One row per listed event. Identical page rows are one page; an event
-    listed twice stays as two rows."""
-    exploded = (pages.select("page_no", "fetched_at", "body").distinct()
-                .select("page_no", "fetched_at", F.posexplode(page_events(F.col("body"))).alias("pos", "event")))
+def listed_events(pages: DataFrame) -> DataFrame:
+    """One row per array element of every page row, with a hash identifying the page copy."""
+    exploded = pages.select("page_no", "fetched_at", F.sha2(F.col("body"), 256).alias("page_hash"),
+                            F.posexplode(page_events(F.col("body"))).alias("pos", "event"))
     e = F.from_json(F.col("event"), _EVENT_SCHEMA)
     return exploded.select(
         "page_no", "fetched_at", F.col("pos").cast("int").alias("pos"),
@@ -67,9 +66,16 @@ def flatten_event_pages(pages: DataFrame) -> DataFrame:
         e["eventTypeId"].alias("event_type_id"),
         decimal_or_null(e["value"], METER_TYPE).alias("value"),
         e["invoiceSplitKey"].alias("invoice_split_key"),
+        "page_hash",
     )
 
 
+def flatten_event_pages(pages: DataFrame) -> DataFrame:
+    """One row per listed event. Identical page rows are one page; an event
+    listed twice stays as two rows."""
+    return listed_events(pages.select("page_no", "fetched_at", "body").distinct()).select(*STORED_EVENT_COLUMNS)
+
+
 def current_stored_events(events: DataFrame) -> DataFrame:
     """One row per idempotency key: its last listing and how many rows list it."""
     keyed = events.filter(F.col("idempotency_key").isNotNull())

@@ -14,7 +14,7 @@ from meterline.config import RunConfig
 from meterline.functions import lenient_decimal, money_text, strip_text
 from meterline.functions.numbers import AMOUNT_TYPE, MONEY_TYPE
 from meterline.operators.rating import last_rates
-from meterline.operators.terms import TERM_ORDER, is_prepaid_name, read_amount
+from meterline.operators.terms import is_prepaid_name, read_amount, term_order
 
 # Audit stamp written into ledger rows: yyyy-MM-dd HH:mm:ss.
 STAMP_PY_FORMAT = "%Y-%m-%d %H:%M:%S"
@@ -23,7 +23,7 @@ MONTH_FORMAT = "MMM-yyyy"
 
 def _last_term(pruned: DataFrame) -> DataFrame:
     return (pruned.groupBy("customer_id")
-            .agg(F.max_by(F.struct("tenant_id", "contract_name"), TERM_ORDER).alias("last")))
+            .agg(F.max_by(F.struct("tenant_id", "contract_name"), term_order()).alias("last")))
 
 
 def prepaid_by_tenant(billable: DataFrame, pruned: DataFrame) -> DataFrame:
@@ -56,7 +56,7 @@ def commit_consumption_per_contract(metered: DataFrame, surcharge: DataFrame,
     """Commit consumption where rate and attribution follow each row's own contract."""
     metered_terms = (classified.filter(F.col("kind") == "metered")
                      .groupBy("customer_id", "name", "contract_key")
-                     .agg(F.max_by(F.struct("amount_1", "tenant_id", "contract_name"), TERM_ORDER).alias("t")))
+                     .agg(F.max_by(F.struct("amount_1", "tenant_id", "contract_name"), term_order()).alias("t")))
     usage_part = (metered.join(metered_terms,
                                (metered["customer_id"] == metered_terms["customer_id"])
                                & (metered["event_type_name"] == metered_terms["name"])

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from meterline.config import RunConfig
 from meterline.functions.numbers import MONEY_TYPE
-from meterline.operators.terms import TERM_ORDER, coerce_terms, is_prepaid_name
+from meterline.operators.terms import coerce_terms, is_prepaid_name, term_order
 
 RECEIPT_COLUMNS = ("kind", "request_key", "status_code", "body")
 
@@ -29,7 +29,7 @@ def contract_plan(pruned: DataFrame) -> DataFrame:
     """One planned contract per customer, named ``<tenant>_<invoice date>`` from its first term."""
     first = (pruned.filter(F.col("customer_id").isNotNull() & (F.col("customer_id") != ""))
              .groupBy("customer_id")
-             .agg(F.min_by(F.struct("tenant_id", "invoice_date"), TERM_ORDER).alias("first")))
+             .agg(F.min_by(F.struct("tenant_id", "invoice_date"), term_order()).alias("first")))
     tenant = F.coalesce(F.col("first.tenant_id"), F.lit(""))
     day = F.coalesce(F.date_format("first.invoice_date", "yyyy-MM-dd"), F.lit(""))
     name = (F.when((tenant == "") & (day == ""), F.concat(F.lit("Contract for Customer "), F.col("customer_id")))

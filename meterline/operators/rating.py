@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from meterline.config import RunConfig
 from meterline.functions import round_half_up
 from meterline.functions.numbers import AMOUNT_TYPE, METER_TYPE, RATE_TYPE
-from meterline.operators.terms import TERM_ORDER, read_amount
+from meterline.operators.terms import read_amount, term_order
 
 BILLABLE_COLUMNS = ("customer_id", "event_type_id", "event_type_name", "datetime", "value",
                     "differentiator", "invoice")
@@ -36,7 +36,7 @@ def metered_usage(rollup: DataFrame, classified: DataFrame, primary: DataFrame,
     """
     last_term = (classified.filter(F.col("kind") == "metered")
                  .groupBy("customer_id", F.lower("name").alias("sku_key"), "contract_key")
-                 .agg(F.max_by(F.struct("name", "event_to_track"), TERM_ORDER).alias("term")))
+                 .agg(F.max_by(F.struct("name", "event_to_track"), term_order()).alias("term")))
     billed = rollup.join(last_term, ["customer_id", "sku_key", "contract_key"])
     with_primary = billed.join(primary.withColumnRenamed("tenant_id", "primary_tenant"),
                                "customer_id", "left")
@@ -60,14 +60,14 @@ def metered_usage(rollup: DataFrame, classified: DataFrame, primary: DataFrame,
 def first_rates(classified: DataFrame) -> DataFrame:
     """Per (customer_id, name): the rate of the first run term, 0 if unreadable."""
     return (classified.groupBy("customer_id", "name")
-            .agg(F.min_by("amount_1", TERM_ORDER).alias("amount_1"))
+            .agg(F.min_by("amount_1", term_order()).alias("amount_1"))
             .select("customer_id", "name", read_amount(F.col("amount_1")).alias("rate")))
 
 
 def last_rates(terms: DataFrame) -> DataFrame:
     """Per (customer_id, name): the rate of the last term, 0 if unreadable."""
     return (terms.groupBy("customer_id", "name")
-            .agg(F.max_by("amount_1", TERM_ORDER).alias("amount_1"))
+            .agg(F.max_by("amount_1", term_order()).alias("amount_1"))
             .select("customer_id", "name", read_amount(F.col("amount_1")).alias("rate")))
 
 

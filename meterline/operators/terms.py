@@ -18,7 +18,11 @@ from meterline.operators.price_book import TERM_COLUMNS, catalog_lookup, period_
 
 SUPPORT_NAME = "Enterprise Support"
 PREPAID_NAME = "Prepaid"
-TERM_ORDER = F.struct("stage", "term_ord")
+
+
+def term_order() -> Column:
+    """Order of run terms: stage, then term_ord."""
+    return F.struct("stage", "term_ord")
 
 
 def terms_with_usage(terms: DataFrame, usage_keys: DataFrame) -> DataFrame:

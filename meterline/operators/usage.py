@@ -79,16 +79,14 @@ def usage_rejects(usage: DataFrame) -> DataFrame:
                     F.lit("no_tenant_key").alias("reason")))
 
 
-def usage_preaggregate(usage: DataFrame) -> DataFrame:
-    """Sum of meter, first ord and row count per (tenant_id, tenant_name, sku_key, contract_key).
+def file_contract_aggregate(usage: DataFrame) -> DataFrame:
+    """First phase of the pre-aggregate: rows combined per file and both candidate contract keys.
 
-    Computed in one pass over raw usage: rows are first combined per file and
-    candidate contract key (both columns are keyed), which also yields the
-    per-file contract-column choice; the choice is then applied to these far
-    fewer rows and they are combined again. Raw usage is shuffled once, after
-    map-side partial aggregation.
+    Keeps per-group counts of filled Contract and SFDC# cells, from which each
+    file's contract-column choice follows. Rows without a tenant key are kept
+    here (tenant_id null) because they still count for that choice.
     """
-    fine = usage.groupBy(
+    return usage.groupBy(
         F.col("file_name"),
         tenant_key(F.col("tenant_id")).alias("tenant_id"),
         F.col("tenant_name"),
@@ -102,6 +100,10 @@ def usage_preaggregate(usage: DataFrame) -> DataFrame:
         F.count_if(_filled(CONTRACT)).alias("n_contract"),
         F.count_if(_filled(SFDC_REF)).alias("n_sfdc"),
     )
+
+
+def finish_preaggregate(fine: DataFrame) -> DataFrame:
+    """Second phase: apply each file's contract-column choice and combine again."""
     per_file = (fine.groupBy("file_name")
                 .agg(_choose(F.sum("n_contract"), F.sum("n_sfdc")).alias("contract_column")))
     chosen = F.when(F.col("contract_column") == SFDC_REF, F.col("key_sfdc")).otherwise(F.col("key_contract"))
@@ -113,6 +115,19 @@ def usage_preaggregate(usage: DataFrame) -> DataFrame:
                  F.sum("rows").alias("rows")))
 
 
+def usage_preaggregate(usage: DataFrame) -> DataFrame:
+    """Sum of meter, first ord and row count per (tenant_id, tenant_name, sku_key, contract_key).
+
+    Computed in one pass over raw usage: rows are first combined per file and
+    candidate contract key (both columns are keyed), which also yields the
+    per-file contract-column choice; the choice is then applied to these far
+    fewer rows and they are combined again. Raw usage is shuffled once, after
+    map-side partial aggregation, and a hot tenant costs one partial row per
+    task and group.
+    """
+    return finish_preaggregate(file_contract_aggregate(usage))
+
+
 def resolve_usage_customers(clean: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """Clean usage rows of claimed tenants, with their customer."""
     return clean.join(crosswalk.select("tenant_id", "customer_id"), "tenant_id").select(
@@ -145,8 +160,9 @@ def invoice_split_keys(preagg: DataFrame, crosswalk: DataFrame) -> DataFrame:
                         F.when(n == 0, F.lit("")).otherwise(n.cast("string")).alias("invoice"))
 
 
-def late_usage_files(usage: DataFrame, cutoff) -> DataFrame:
-    """Landings after ``cutoff``: rows, distinct tenant keys and the meter they add."""
+def late_usage_files(usage: DataFrame, cutoff: str) -> DataFrame:
+    """Landings after ``cutoff`` (ISO text with offset): rows, distinct tenant
+    keys and the meter their keyed rows add."""
     late = usage.filter(F.col("landed_at") > F.lit(cutoff).cast("timestamp"))
     key = tenant_key(F.col("tenant_id"))
     return late.groupBy("file_name", "landed_at").agg(

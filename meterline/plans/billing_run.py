@@ -15,39 +15,68 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.config import RunConfig
-from meterline.operators import audit, identity, price_book, rating, rosters, terms, usage
-from meterline.plans.storage import cut_lineage
+from meterline.operators import audit, identity, price_book, publishing, rating, rosters, terms, usage
+from meterline.plans.storage import scratch_path
 from meterline.sources.tables import BillingInputs
 
 
+_SHARED_RUNS: dict[tuple, "BillingRun"] = {}
+
+
 class BillingRun:
     """The steps of one billing run over a set of inputs and a run config.
 
     Stage boundaries (crosswalk, usage pre-aggregate, price terms, run terms,
-    metered usage, billable usage, pruned terms) are materialised once in the
-    shared checkpoint folder when ``materialize`` is set: later steps read
-    them many times, and a reliable checkpoint both keeps each plan small and
-    survives the loss of the executors that computed it.
+    metered usage, billable usage, pruned terms) are written once as Parquet
+    tables under the shared checkpoint folder when ``materialize`` is set:
+    later steps read them many times, and a written table both keeps each
+    plan small and survives the loss of the executors that computed it.
     """
 
     def __init__(self, inputs: BillingInputs, config: RunConfig | None = None,
-                 materialize: bool = True) -> None:
+                 materialize: bool = True, stage_dir: str | None = None) -> None:
         self.inputs = inputs
         self.config = config or RunConfig()
         self.materialize = materialize
+        self._stage_dir = stage_dir
 
     @classmethod
     def from_dir(cls, spark: SparkSession, tables_dir: str, config: RunConfig | None = None,
-                 materialize: bool = True) -> "BillingRun":
-        return cls(BillingInputs.from_dir(spark, tables_dir), config, materialize)
+                 materialize: bool = True, stage_dir: str | None = None) -> "BillingRun":
+        return cls(BillingInputs.from_dir(spark, tables_dir), config, materialize, stage_dir)
 
-    def _stage(self, df: DataFrame) -> DataFrame:
-        return cut_lineage(df) if self.materialize else df
+    @classmethod
+    def shared(cls, spark: SparkSession, tables_dir: str, config: RunConfig | None = None) -> "BillingRun":
+        """The session's run over ``tables_dir`` and ``config``, created on first use.
+
+        A run's inputs are one month's immutable tables, so every job of the
+        run in this session reads the stages it has already written instead
+        of recomputing them.
+        """
+        key = (spark.sparkContext.applicationId, tables_dir.rstrip("/"), config or RunConfig())
+        run = _SHARED_RUNS.get(key)
+        if run is None:
+            run = _SHARED_RUNS[key] = cls.from_dir(spark, tables_dir, config)
+        return run
+
+    @property
+    def stage_dir(self) -> str:
+        if self._stage_dir is None:
+            self._stage_dir = scratch_path(self.inputs.usage_readings.sparkSession, "billing-run")
+        return self._stage_dir
+
+    def _stage(self, df: DataFrame, name: str) -> DataFrame:
+        """Write a stage as a table and read it back, or keep it lazy."""
+        if not self.materialize:
+            return df
+        path = f"{self.stage_dir}/{name}"
+        df.write.mode("overwrite").parquet(path)
+        return df.sparkSession.read.parquet(path)
 
     # Customers -----------------------------------------------------------
     @cached_property
     def crosswalk(self) -> DataFrame:
-        return self._stage(identity.tenant_crosswalk(self.inputs.customer_records))
+        return self._stage(identity.tenant_crosswalk(self.inputs.customer_records), "crosswalk")
 
     @cached_property
     def primary_tenant(self) -> DataFrame:
@@ -69,7 +98,8 @@ class BillingRun:
 
     @cached_property
     def formatted_terms(self) -> DataFrame:
-        return self._stage(price_book.format_terms(self.enriched_price_rows, self.config))
+        formatted = price_book.format_terms(self.enriched_price_rows, self.config)
+        return self._stage(formatted, "formatted_terms")
 
     # Usage ---------------------------------------------------------------
     @cached_property
@@ -86,7 +116,7 @@ class BillingRun:
 
     @cached_property
     def usage_preaggregate(self) -> DataFrame:
-        return self._stage(usage.usage_preaggregate(self.inputs.usage_readings))
+        return self._stage(usage.usage_preaggregate(self.inputs.usage_readings), "usage_preaggregate")
 
     @cached_property
     def usage_rollup(self) -> DataFrame:
@@ -126,7 +156,8 @@ class BillingRun:
 
     @cached_property
     def run_terms(self) -> DataFrame:
-        return self._stage(terms.union_terms(self.terms_with_usage, self.support_terms, self.prepaid_terms))
+        run_terms = terms.union_terms(self.terms_with_usage, self.support_terms, self.prepaid_terms)
+        return self._stage(run_terms, "run_terms")
 
     @cached_property
     def classified_terms(self) -> DataFrame:
@@ -136,7 +167,7 @@ class BillingRun:
     @cached_property
     def metered_usage(self) -> DataFrame:
         return self._stage(rating.metered_usage(self.usage_rollup, self.classified_terms,
-                                                self.primary_tenant, self.invoice_split_keys, self.config))
+                                                self.primary_tenant, self.invoice_split_keys, self.config), "metered_usage")
 
     @cached_property
     def first_rates(self) -> DataFrame:
@@ -166,7 +197,8 @@ class BillingRun:
 
     @cached_property
     def billable_detail(self) -> DataFrame:
-        return self._stage(rating.billable_detail(self.metered_usage, self.support_surcharge, self.prepaid_drawdown))
+        detail = rating.billable_detail(self.metered_usage, self.support_surcharge, self.prepaid_drawdown)
+        return self._stage(detail, "billable_detail")
 
     @cached_property
     def billable_usage(self) -> DataFrame:
@@ -174,13 +206,25 @@ class BillingRun:
 
     @cached_property
     def pruned_terms(self) -> DataFrame:
-        return self._stage(terms.prune_terms(self.run_terms, self.billable_usage))
+        return self._stage(terms.prune_terms(self.run_terms, self.billable_usage), "pruned_terms")
 
     @cached_property
     def customer_charge_totals(self) -> DataFrame:
         return rating.customer_charge_totals(self.metered_usage, self.rated_usage, self.support_surcharge,
                                              self.prepaid_drawdown)
 
+    # Contracts -----------------------------------------------------------
+    @cached_property
+    def contract_matches(self) -> DataFrame:
+        """Planned contracts with the platform contracts that already exist for them."""
+        plan = publishing.contract_plan(self.pruned_terms)
+        return publishing.match_contracts(plan, self.inputs.contract_records)
+
+    @cached_property
+    def contract_ids(self) -> DataFrame:
+        """Each pruned term with its customer's contract id, '' when there is none yet."""
+        return publishing.attach_contract_ids(self.pruned_terms, self.contract_matches)
+
     # Audits --------------------------------------------------------------
     @cached_property
     def coverage_gaps(self) -> DataFrame:

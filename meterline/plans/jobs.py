@@ -52,7 +52,7 @@ def process_files_run(spark: SparkSession, tables_dir: str, out_dir: str,
     Input schemas are checked when the inputs are bound, before anything is
     written. Returns the billable usage table as written.
     """
-    run = BillingRun.from_dir(spark, tables_dir, config)
+    run = BillingRun.shared(spark, tables_dir, config)
     out = out_dir.rstrip("/")
     _write(run.inputs.usage_readings.select("ord", "file_name", "tenant_id")
            .join(run.usage_rejects.select("ord", "reason"), "ord"), f"{out}/rejects/usage")
@@ -80,7 +80,7 @@ def process_files_run(spark: SparkSession, tables_dir: str, out_dir: str,
 def export_terms_csv(spark: SparkSession, tables_dir: str, out_dir: str,
                      config: RunConfig | None = None) -> DataFrame:
     """Write the pruned terms with contract ids as one CSV file; return it read back."""
-    run = BillingRun.from_dir(spark, tables_dir, config)
+    run = BillingRun.shared(spark, tables_dir, config)
     matches = publishing.match_contracts(publishing.contract_plan(run.pruned_terms), run.inputs.contract_records)
     contract_ids = publishing.attach_contract_ids(run.pruned_terms, matches)
     path = f"{out_dir.rstrip('/')}/terms_csv"
@@ -91,7 +91,7 @@ def export_terms_csv(spark: SparkSession, tables_dir: str, out_dir: str,
 def export_usage_csv(spark: SparkSession, tables_dir: str, out_dir: str,
                      config: RunConfig | None = None) -> DataFrame:
     """Write billable usage as one six-column CSV file; return it read back."""
-    run = BillingRun.from_dir(spark, tables_dir, config)
+    run = BillingRun.shared(spark, tables_dir, config)
     path = f"{out_dir.rstrip('/')}/usage_csv"
     write_single_csv(usage_export_frame(run.billable_usage), path)
     return read_usage_export(spark, path)
@@ -135,7 +135,7 @@ def publish_contracts_run(spark: SparkSession, tables_dir: str, out_dir: str,
     With receipts, created contracts are recorded and their ids attached;
     requests already answered are left out of the pending table.
     """
-    run = BillingRun.from_dir(spark, tables_dir, config)
+    run = BillingRun.shared(spark, tables_dir, config)
     out = out_dir.rstrip("/")
     matches, _ = _contracts(run, None)
     requests = publishing.contract_outbox(matches, run.config)
@@ -155,7 +155,7 @@ def publish_contracts_run(spark: SparkSession, tables_dir: str, out_dir: str,
 def publish_obligations_run(spark: SparkSession, tables_dir: str, out_dir: str,
                             config: RunConfig | None = None, receipts_path: str | None = None) -> DataFrame:
     """Step 2: one obligation request per pruned term with a contract id."""
-    run = BillingRun.from_dir(spark, tables_dir, config)
+    run = BillingRun.shared(spark, tables_dir, config)
     out = out_dir.rstrip("/")
     _, contract_ids = _contracts(run, None)
     requests, rejects = publishing.obligation_requests(run.pruned_terms, contract_ids, run.config)
@@ -174,7 +174,7 @@ def publish_obligations_run(spark: SparkSession, tables_dir: str, out_dir: str,
 def publish_usage_events_run(spark: SparkSession, tables_dir: str, out_dir: str,
                              config: RunConfig | None = None, receipts_path: str | None = None) -> DataFrame:
     """Step 3: usage events with stable keys; summary and close actions from receipts."""
-    run = BillingRun.from_dir(spark, tables_dir, config)
+    run = BillingRun.shared(spark, tables_dir, config)
     out = out_dir.rstrip("/")
     _write(publishing.usage_event_outbox(run.billable_detail, run.config), f"{out}/outbox/usage_event")
     written = spark.read.parquet(f"{out}/outbox/usage_event")
@@ -195,7 +195,7 @@ def publish_usage_events_run(spark: SparkSession, tables_dir: str, out_dir: str,
 def apply_prepaid_run(spark: SparkSession, tables_dir: str, out_dir: str,
                       config: RunConfig | None = None, receipts_path: str | None = None) -> DataFrame:
     """Step 4: settle prepaid terms at their contract's invoice totals."""
-    run = BillingRun.from_dir(spark, tables_dir, config)
+    run = BillingRun.shared(spark, tables_dir, config)
     out = out_dir.rstrip("/")
     totals = publishing.invoice_totals(run.inputs.invoice_records)
     _write(totals, f"{out}/invoice_totals")
@@ -237,7 +237,7 @@ def prepaid_ledger_update_run(spark: SparkSession, tables_dir: str, out_dir: str
     Ledger versions are stored by run date; a version that exists means the
     run was posted, so applying it again, or after a restart, adds nothing.
     """
-    run = BillingRun.from_dir(spark, tables_dir, config)
+    run = BillingRun.shared(spark, tables_dir, config)
     root = f"{out_dir.rstrip('/')}/prepaid_ledger"
     version = f"{root}/run_date={run.config.run_date_text}"
     if run.config.run_date_text not in _versions(spark, root):
@@ -255,7 +255,7 @@ def commit_ledger_update_run(spark: SparkSession, tables_dir: str, out_dir: str,
 
     Fails, writing nothing, when no ledger row has the run month's column.
     """
-    run = BillingRun.from_dir(spark, tables_dir, config)
+    run = BillingRun.shared(spark, tables_dir, config)
     root = f"{out_dir.rstrip('/')}/commit_ledger"
     ledger = _base_version(spark, root, run.inputs.commit_ledger, run.config.run_date)
     label = ledgers.month_label(run.config)

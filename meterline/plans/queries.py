@@ -32,13 +32,13 @@ from meterline.plans.billing_run import BillingRun
 from meterline.plans.storage import scratch_path
 from meterline.sources.tables import read_table
 
-# Landings after this moment arrived after the run's cutoff.
-LATE_CUTOFF = dt.datetime(2025, 2, 3, 0, 0, 0)
+# Landings after this moment (UTC) arrived after the run's cutoff.
+LATE_CUTOFF = "2025-02-03T00:00:00Z"
 PREVIEW_ROWS = 20
 
 
 def _run(spark: SparkSession, tables_dir: str, config: RunConfig | None = None) -> BillingRun:
-    return BillingRun.from_dir(spark, tables_dir, config)
+    return BillingRun.shared(spark, tables_dir, config)
 
 
 # Price book -------------------------------------------------------------
@@ -286,12 +286,6 @@ def run_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # Contracts, requests and settlements -----------------------------------
-def _contract_steps(r: BillingRun) -> tuple[DataFrame, DataFrame]:
-    contracts = r.inputs.contract_records
-    matches = publishing.match_contracts(publishing.contract_plan(r.pruned_terms), contracts)
-    return matches, publishing.attach_contract_ids(r.pruned_terms, matches)
-
-
 def contract_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One planned contract per customer."""
     return publishing.contract_plan(_run(spark, tables_dir).pruned_terms)
@@ -299,24 +293,24 @@ def contract_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def match_contracts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Existing platform contracts for each planned one."""
-    return _contract_steps(_run(spark, tables_dir))[0]
+    return _run(spark, tables_dir).contract_matches
 
 
 def attach_contract_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each pruned term with its customer's contract id."""
-    return _contract_steps(_run(spark, tables_dir))[1]
+    return _run(spark, tables_dir).contract_ids
 
 
 def contract_outbox(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Create requests for contracts that do not exist yet."""
     r = _run(spark, tables_dir)
-    return publishing.contract_outbox(_contract_steps(r)[0], r.config)
+    return publishing.contract_outbox(r.contract_matches, r.config)
 
 
 def obligation_outbox(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One obligation request per pruned term with a contract id."""
     r = _run(spark, tables_dir)
-    return publishing.obligation_requests(r.pruned_terms, _contract_steps(r)[1], r.config)[0]
+    return publishing.obligation_requests(r.pruned_terms, r.contract_ids, r.config)[0]
 
 
 def usage_event_outbox(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -332,7 +326,7 @@ def invoice_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _settlements(r: BillingRun) -> tuple[DataFrame, DataFrame]:
     totals = publishing.invoice_totals(r.inputs.invoice_records)
-    return publishing.prepaid_settlement(r.pruned_terms, _contract_steps(r)[1], totals, r.config)
+    return publishing.prepaid_settlement(r.pruned_terms, r.contract_ids, totals, r.config)
 
 
 def prepaid_settlement(spark: SparkSession, tables_dir: str) -> DataFrame:
