@@ -5,16 +5,24 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading and trailing white space of any kind, Unicode included.
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
-# Any white space inside a contract reference: Unicode spaces (no-break space
-# included) and the ASCII file/group/record/unit separators.
-_ANY_SPACE = r"(?U)[\s\x{1c}-\x{1f}]+"
+# White space of any kind: ASCII controls and space, next line, no-break space,
+# and the Unicode space separators (U+1680, U+2000 to U+200A, U+2028, U+2029,
+# U+202F, U+205F, U+3000).
+WHITE_SPACE = ("\t\n\x0b\x0c\r \x85\xa0\u1680"
+               + "".join(chr(c) for c in range(0x2000, 0x200B))
+               + "\u2028\u2029\u202f\u205f\u3000")
+# Removed inside contract references: white space plus the ASCII file, group,
+# record and unit separators.
+CONTRACT_SPACE = WHITE_SPACE + "\x1c\x1d\x1e\x1f"
 
 
 def strip_text(c: Column | str) -> Column:
-    """Trim white space of any kind from both ends; null stays null."""
-    return F.regexp_replace(_col(c), _EDGE_SPACE, "")
+    """Trim white space of any kind from both ends; null stays null.
+
+    Character-set trimming, not a regular expression, so it stays cheap on
+    the fact table.
+    """
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def tenant_key(c: Column | str) -> Column:
@@ -38,7 +46,7 @@ def contract_key(c: Column | str) -> Column:
 
     ``A+B`` stays one key and differs from ``B+A``.
     """
-    return F.coalesce(F.regexp_replace(F.upper(_col(c)), _ANY_SPACE, ""), F.lit(""))
+    return F.coalesce(F.translate(F.upper(_col(c)), CONTRACT_SPACE, ""), F.lit(""))
 
 
 def _col(c: Column | str) -> Column:

@@ -23,9 +23,13 @@ AMOUNT_TYPE = "decimal(38,10)"
 
 
 def decimal_or_null(c: Column | str, dtype: str) -> Column:
-    """Trimmed text read as ``dtype`` when it is a plain finite number, else null."""
-    text = strip_text(c)
-    return F.when(text.rlike(NUMBER_PATTERN), text.try_cast(dtype))
+    """Trimmed text read as ``dtype`` when it is a plain finite number, else null.
+
+    Text-to-decimal casts accept exactly ``NUMBER_PATTERN`` (sign, digits,
+    point, exponent) and give null for ``NaN``, infinities and anything else,
+    so no regular expression runs per row.
+    """
+    return strip_text(c).try_cast(dtype)
 
 
 def lenient_decimal(c: Column | str, dtype: str = METER_TYPE, drop: str = ",") -> Column:

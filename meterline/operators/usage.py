@@ -72,6 +72,18 @@ def clean_usage(usage: DataFrame) -> DataFrame:
     return clean_usage_all(usage).filter(F.col("tenant_id").isNotNull())
 
 
+def keyed_usage_rows(usage: DataFrame) -> DataFrame:
+    """Usage rows with a tenant key: tenant_id, sku_key and meter only.
+
+    For statistics that do not depend on the contract column, so they skip the
+    per-file contract choice.
+    """
+    return (usage.select(tenant_key(F.col("tenant_id")).alias("tenant_id"),
+                         sku_key(F.col("sku_name")).alias("sku_key"),
+                         lenient_decimal(F.col("meter")).alias("meter"))
+            .filter(F.col("tenant_id").isNotNull()))
+
+
 def usage_rejects(usage: DataFrame) -> DataFrame:
     """Usage rows that have no tenant key, with the reason."""
     return (usage.filter(tenant_key(F.col("tenant_id")).isNull())
@@ -80,36 +92,36 @@ def usage_rejects(usage: DataFrame) -> DataFrame:
 
 
 def file_contract_aggregate(usage: DataFrame) -> DataFrame:
-    """First phase of the pre-aggregate: rows combined per file and both candidate contract keys.
+    """First phase of the pre-aggregate: raw rows combined by their raw text.
 
-    Keeps per-group counts of filled Contract and SFDC# cells, from which each
-    file's contract-column choice follows. Rows without a tenant key are kept
-    here (tenant_id null) because they still count for that choice.
+    Groups by file and the raw tenant, name, SKU and both contract cells, so
+    the only per-row work is parsing the meter; every key is derived later,
+    once per group instead of once per row.
     """
-    return usage.groupBy(
-        F.col("file_name"),
-        tenant_key(F.col("tenant_id")).alias("tenant_id"),
-        F.col("tenant_name"),
-        sku_key(F.col("sku_name")).alias("sku_key"),
-        contract_key(F.col(CONTRACT)).alias("key_contract"),
-        contract_key(F.col(SFDC_REF)).alias("key_sfdc"),
-    ).agg(
+    return usage.groupBy("file_name", "tenant_id", "tenant_name", "sku_name", CONTRACT, SFDC_REF).agg(
         F.sum(lenient_decimal(F.col("meter"))).alias("meter"),
         F.min("ord").alias("first_ord"),
         F.count("*").alias("rows"),
-        F.count_if(_filled(CONTRACT)).alias("n_contract"),
-        F.count_if(_filled(SFDC_REF)).alias("n_sfdc"),
     )
 
 
 def finish_preaggregate(fine: DataFrame) -> DataFrame:
-    """Second phase: apply each file's contract-column choice and combine again."""
-    per_file = (fine.groupBy("file_name")
-                .agg(_choose(F.sum("n_contract"), F.sum("n_sfdc")).alias("contract_column")))
-    chosen = F.when(F.col("contract_column") == SFDC_REF, F.col("key_sfdc")).otherwise(F.col("key_contract"))
-    return (fine.filter(F.col("tenant_id").isNotNull())
-            .join(per_file, "file_name")
-            .groupBy("tenant_id", "tenant_name", "sku_key", chosen.alias("contract_key"))
+    """Second phase: per-file contract-column choice, keys, and the final combine.
+
+    The choice is a window over each file's first-phase rows, so raw usage
+    is scanned once; a file's first-phase rows are bounded by the file's own
+    size, so no window partition grows with the whole table.
+    """
+    per_file = Window.partitionBy("file_name")
+    has_contract = F.max(_filled(CONTRACT)).over(per_file)
+    has_sfdc = F.max(_filled(SFDC_REF)).over(per_file)
+    chosen = F.when(~has_contract & has_sfdc, F.col(SFDC_REF)).otherwise(F.col(CONTRACT))
+    keyed = fine.select(
+        tenant_key(F.col("tenant_id")).alias("tenant_id"), "tenant_name",
+        sku_key(F.col("sku_name")).alias("sku_key"), contract_key(chosen).alias("contract_key"),
+        "meter", "first_ord", "rows")
+    return (keyed.filter(F.col("tenant_id").isNotNull())
+            .groupBy(*PREAGG_KEYS)
             .agg(F.sum("meter").cast(METER_TYPE).alias("meter"),
                  F.min("first_ord").alias("first_ord"),
                  F.sum("rows").alias("rows")))
@@ -118,12 +130,11 @@ def finish_preaggregate(fine: DataFrame) -> DataFrame:
 def usage_preaggregate(usage: DataFrame) -> DataFrame:
     """Sum of meter, first ord and row count per (tenant_id, tenant_name, sku_key, contract_key).
 
-    Computed in one pass over raw usage: rows are first combined per file and
-    candidate contract key (both columns are keyed), which also yields the
-    per-file contract-column choice; the choice is then applied to these far
-    fewer rows and they are combined again. Raw usage is shuffled once, after
-    map-side partial aggregation, and a hot tenant costs one partial row per
-    task and group.
+    Computed in one pass over raw usage: rows are first combined by their raw
+    text per file, which also yields each file's contract-column choice; keys
+    are then derived on these far fewer rows and combined again. Raw usage is
+    shuffled once, after map-side partial aggregation, and a hot tenant costs
+    one partial row per task and group.
     """
     return finish_preaggregate(file_contract_aggregate(usage))
 

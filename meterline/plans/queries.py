@@ -167,12 +167,12 @@ def late_usage_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sku_tenant_reach_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct tenants per SKU key."""
-    return usage_stats.sku_tenant_reach(_run(spark, tables_dir).clean_usage)
+    return usage_stats.sku_tenant_reach(usage.keyed_usage_rows(read_table(spark, tables_dir, "usage_readings")))
 
 
 def meter_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate meter percentiles per SKU key."""
-    return usage_stats.meter_quantiles(_run(spark, tables_dir).clean_usage)
+    return usage_stats.meter_quantiles(usage.keyed_usage_rows(read_table(spark, tables_dir, "usage_readings")))
 
 
 def linked_contract_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
