@@ -190,3 +190,25 @@ def customer_charge_totals(metered: DataFrame, rated: DataFrame, surcharge: Data
         F.coalesce("surcharge", F.lit(0)).cast(money).alias("surcharge"),
         F.coalesce("prepaid", F.lit(0)).cast(money).alias("prepaid"),
     )
+
+
+def invoice_preview(billable: DataFrame, rates: DataFrame) -> DataFrame:
+    """Each invoice the run will produce, per customer and split key.
+
+    Lines are priced as the platform prices events: value x the customer's
+    first rate for the name (prepaid drawdowns carry rate -1, so they are
+    credits). Charges and credits are the positive and negative line amounts;
+    each is rounded half-up to cents, as is the total.
+    """
+    money = "decimal(20,2)"
+    priced = _rate_join(billable, rates).withColumn("amount", F.col("value") * F.col("rate"))
+    per_invoice = priced.groupBy("customer_id", "invoice").agg(
+        F.count("*").alias("lines"),
+        F.sum(F.when(F.col("amount") > 0, F.col("amount")).otherwise(F.lit(0))).alias("charges"),
+        F.sum(F.when(F.col("amount") < 0, F.col("amount")).otherwise(F.lit(0))).alias("credits"),
+        F.sum("amount").alias("total"))
+    return per_invoice.select(
+        "customer_id", "invoice", "lines",
+        round_half_up(F.col("charges"), 2, money).alias("charges"),
+        round_half_up(F.col("credits"), 2, money).alias("credits"),
+        round_half_up(F.col("total"), 2, money).alias("total"))

@@ -22,6 +22,7 @@ from meterline.operators import (
     ledgers,
     price_book,
     publishing,
+    rating,
     rosters,
     terms,
     usage,
@@ -275,6 +276,12 @@ def customer_charge_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _run(spark, tables_dir).customer_charge_totals
 
 
+def invoice_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each invoice of the run per customer and split key: lines, charges, credits, total."""
+    r = _run(spark, tables_dir)
+    return rating.invoice_preview(r.billable_usage, r.first_rates)
+
+
 def coverage_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Terms without usage and usage without a metered term."""
     return _run(spark, tables_dir).coverage_gaps

@@ -348,6 +348,15 @@ _QUERIES = {
         LEFT JOIN (SELECT customer_id, sum(amount) AS amount FROM rated GROUP BY 1) r USING (customer_id)
         LEFT JOIN (SELECT customer_id, sum(value) AS v FROM surcharge GROUP BY 1) s USING (customer_id)
         LEFT JOIN (SELECT customer_id, sum(value) AS v FROM drawdown GROUP BY 1) d USING (customer_id)""",
+    "invoice_preview": """
+        SELECT customer_id, invoice, count(*) AS lines,
+               CAST(round(sum(CASE WHEN amount > 0 THEN amount ELSE 0 END), 2) AS DECIMAL(20,2)) AS charges,
+               CAST(round(sum(CASE WHEN amount < 0 THEN amount ELSE 0 END), 2) AS DECIMAL(20,2)) AS credits,
+               CAST(round(sum(amount), 2) AS DECIMAL(20,2)) AS total
+        FROM (SELECT b.customer_id, b.invoice, b.value * coalesce(f.rate, 0) AS amount
+              FROM billable b LEFT JOIN first_rate f
+                ON f.customer_id = b.customer_id AND f.name = b.event_type_name)
+        GROUP BY customer_id, invoice""",
     "prepaid_by_tenant": """
         SELECT l.tenant_id, CAST(sum(b.amount) AS DECIMAL(20,2)) AS amount
         FROM (SELECT customer_id, sum(value) AS amount FROM billable

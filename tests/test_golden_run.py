@@ -110,3 +110,16 @@ def test_second_prepaid_tenant_doubles(spark):
     amounts = {r.tenant_id: r.amount for r in
                ledgers.prepaid_by_tenant(run.billable_usage, run.pruned_terms).collect()}
     assert amounts["52"] == Decimal("330.00")
+
+
+def test_invoice_preview_nets_prepaid_customers_to_zero(run):
+    from meterline.operators.rating import invoice_preview
+
+    got = {(r.customer_id, r.invoice): (r.lines, r.charges, r.credits, r.total)
+           for r in invoice_preview(run.billable_usage, run.first_rates).collect()}
+    assert got == {
+        ("cA", ""): (3, Decimal("205.88"), Decimal("-226.88"), Decimal("-21.00")),
+        ("cA", "1"): (1, Decimal("21.00"), Decimal("0.00"), Decimal("21.00")),
+        ("cB", "1"): (2, Decimal("150.00"), Decimal("-165.00"), Decimal("-15.00")),
+        ("cB", ""): (1, Decimal("15.00"), Decimal("0.00"), Decimal("15.00")),
+    }
