@@ -11,10 +11,6 @@ from pyspark.sql import functions as F
 
 from meterline.functions.keys import _col, strip_text
 
-# A finite decimal with optional sign and exponent: ``12``, ``-3.1``, ``.5``,
-# ``5.``, ``1.234e+01``. ``NaN``, ``inf`` and currency signs do not match.
-NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-
 METER_TYPE = "decimal(20,6)"
 RATE_TYPE = "decimal(16,4)"
 PCT_TYPE = "decimal(9,6)"
@@ -25,9 +21,10 @@ AMOUNT_TYPE = "decimal(38,10)"
 def decimal_or_null(c: Column | str, dtype: str) -> Column:
     """Trimmed text read as ``dtype`` when it is a plain finite number, else null.
 
-    Text-to-decimal casts accept exactly ``NUMBER_PATTERN`` (sign, digits,
-    point, exponent) and give null for ``NaN``, infinities and anything else,
-    so no regular expression runs per row.
+    Text-to-decimal casts accept exactly a finite decimal with optional sign
+    and exponent (``12``, ``-3.1``, ``.5``, ``5.``, ``1.234e+01``) and give null
+    for ``NaN``, infinities, currency signs and anything else, so no regular
+    expression runs per row.
     """
     return strip_text(c).try_cast(dtype)
 

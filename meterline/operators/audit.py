@@ -10,7 +10,6 @@ from meterline.functions.numbers import METER_TYPE
 from meterline.operators.price_book import (
     UNREADABLE_EXTENSION,
     is_price_member,
-    member_contract,
     member_tenant,
     missing_price_columns,
 )
@@ -112,9 +111,3 @@ def price_book_manifest(price_rows: DataFrame) -> DataFrame:
     last = F.max_by(F.struct("archive", "member", "contract_name"), "ord")
     return (price_rows.groupBy("tenant_id").agg(last.alias("m"))
             .select("tenant_id", "m.archive", "m.member", "m.contract_name"))
-
-
-def tag_contract_names(cells: DataFrame) -> DataFrame:
-    """Contract names of price members, for contract-link analysis."""
-    return (cells.filter(is_price_member(F.col("member"))).select("member").distinct()
-            .select(member_contract(F.col("member")).alias("contract_name")))

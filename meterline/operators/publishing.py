@@ -15,7 +15,8 @@ from meterline.config import RunConfig
 from meterline.functions.numbers import MONEY_TYPE
 from meterline.operators.terms import coerce_terms, is_prepaid_name, term_order
 
-RECEIPT_COLUMNS = ("kind", "request_key", "status_code", "body")
+# Answers of the billing platform, one per request.
+RECEIPT_SCHEMA = "kind string, request_key string, status_code int, body string"
 
 
 def request_key(kind: str, config: RunConfig, *cols: Column | str) -> Column:

@@ -17,9 +17,6 @@ from meterline.operators.terms import read_amount, term_order
 
 BILLABLE_COLUMNS = ("customer_id", "event_type_id", "event_type_name", "datetime", "value",
                     "differentiator", "invoice")
-# Columns that identify a billable row beyond the public ones; they make
-# event keys unique.
-GRAIN_COLUMNS = ("kind", "sku_key", "contract_key", "tenant_name", "stage", "term_ord")
 
 
 def _run_date(config: RunConfig) -> Column:

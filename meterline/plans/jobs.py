@@ -164,7 +164,7 @@ def publish_obligations_run(spark: SparkSession, tables_dir: str, out_dir: str,
     written = spark.read.parquet(f"{out}/outbox/obligation")
     receipts = _read_optional(spark, receipts_path)
     _write(_pending(written, "request_key", receipts, "obligation"), f"{out}/outbox/obligation_pending")
-    empty = spark.createDataFrame([], "kind string, request_key string, status_code int, body string")
+    empty = spark.createDataFrame([], publishing.RECEIPT_SCHEMA)
     status = publishing.attach_delivery_status(run.pruned_terms, written,
                                                receipts if receipts is not None else empty)
     _write(status, f"{out}/delivery_status/obligation")

@@ -8,8 +8,6 @@ import json
 import os
 import zipfile
 
-from pyspark.sql import functions as F
-
 from meterline.sources.archives import read_xlsx_rows, scan_archives
 from meterline.sources.exports import read_usage_export, write_single_csv
 from meterline.sources.snapshots import flatten_snapshots, read_snapshot_documents
@@ -127,4 +125,4 @@ def test_usage_export_round_trip(spark, scratch):
     assert [(r.event_type_name, str(r.value), r.differentiator, r.invoice) for r in back] == [
         ("Compute, big", "12.500000", "", ""), ('Say "hi"', "-1.000000", "", "1")]
     assert len([f for f in os.listdir(f"{scratch}/usage") if f.endswith(".csv")]) == 1
-    assert back[0].customer_id == "c1" and F is not None
+    assert back[0].customer_id == "c1"
