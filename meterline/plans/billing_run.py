@@ -218,7 +218,7 @@ class BillingRun:
     def contract_matches(self) -> DataFrame:
         """Planned contracts with the platform contracts that already exist for them."""
         plan = publishing.contract_plan(self.pruned_terms)
-        return publishing.match_contracts(plan, self.inputs.contract_records)
+        return publishing.match_contracts(plan, self.inputs.table("contract_records"))
 
     @cached_property
     def contract_ids(self) -> DataFrame:

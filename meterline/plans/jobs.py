@@ -60,7 +60,7 @@ def process_files_run(spark: SparkSession, tables_dir: str, out_dir: str,
     _write(run.run_terms, f"{out}/run_terms")
     _write(run.pruned_terms, f"{out}/pruned_terms")
     _write(run.billable_usage, f"{out}/billable_usage")
-    matches = publishing.match_contracts(publishing.contract_plan(run.pruned_terms), run.inputs.contract_records)
+    matches = publishing.match_contracts(publishing.contract_plan(run.pruned_terms), run.inputs.table("contract_records"))
     contract_ids = publishing.attach_contract_ids(run.pruned_terms, matches)
     write_single_csv(terms_export_frame(run.pruned_terms, contract_ids), f"{out}/exports/terms_csv")
     write_single_csv(usage_export_frame(run.billable_usage), f"{out}/exports/usage_csv")
@@ -81,7 +81,7 @@ def export_terms_csv(spark: SparkSession, tables_dir: str, out_dir: str,
                      config: RunConfig | None = None) -> DataFrame:
     """Write the pruned terms with contract ids as one CSV file; return it read back."""
     run = BillingRun.shared(spark, tables_dir, config)
-    matches = publishing.match_contracts(publishing.contract_plan(run.pruned_terms), run.inputs.contract_records)
+    matches = publishing.match_contracts(publishing.contract_plan(run.pruned_terms), run.inputs.table("contract_records"))
     contract_ids = publishing.attach_contract_ids(run.pruned_terms, matches)
     path = f"{out_dir.rstrip('/')}/terms_csv"
     write_single_csv(terms_export_frame(run.pruned_terms, contract_ids), path)
@@ -99,7 +99,7 @@ def export_usage_csv(spark: SparkSession, tables_dir: str, out_dir: str,
 
 # Publishing --------------------------------------------------------------
 def _contracts(run: BillingRun, new_contracts: DataFrame | None) -> tuple[DataFrame, DataFrame]:
-    known = run.inputs.contract_records.select("ord", "contract_id", "customer_id", "name")
+    known = run.inputs.table("contract_records").select("ord", "contract_id", "customer_id", "name")
     if new_contracts is not None:
         known = known.unionByName(new_contracts.select("ord", "contract_id", "customer_id", "name"))
     matches = publishing.match_contracts(publishing.contract_plan(run.pruned_terms), known)
@@ -197,7 +197,7 @@ def apply_prepaid_run(spark: SparkSession, tables_dir: str, out_dir: str,
     """Step 4: settle prepaid terms at their contract's invoice totals."""
     run = BillingRun.shared(spark, tables_dir, config)
     out = out_dir.rstrip("/")
-    totals = publishing.invoice_totals(run.inputs.invoice_records)
+    totals = publishing.invoice_totals(run.inputs.table("invoice_records"))
     _write(totals, f"{out}/invoice_totals")
     _, contract_ids = _contracts(run, None)
     settlements, rejects = publishing.prepaid_settlement(run.pruned_terms, contract_ids,
@@ -241,7 +241,7 @@ def prepaid_ledger_update_run(spark: SparkSession, tables_dir: str, out_dir: str
     root = f"{out_dir.rstrip('/')}/prepaid_ledger"
     version = f"{root}/run_date={run.config.run_date_text}"
     if run.config.run_date_text not in _versions(spark, root):
-        ledger = _base_version(spark, root, run.inputs.prepaid_ledger, run.config.run_date)
+        ledger = _base_version(spark, root, run.inputs.table("prepaid_ledger"), run.config.run_date)
         amounts = ledgers.prepaid_by_tenant(run.billable_usage, run.pruned_terms)
         _write(ledgers.merge_prepaid_ledger(ledger, amounts, run.config), version)
         _write(ledgers.prepaid_postings(ledger, amounts, run.config),
@@ -257,7 +257,7 @@ def commit_ledger_update_run(spark: SparkSession, tables_dir: str, out_dir: str,
     """
     run = BillingRun.shared(spark, tables_dir, config)
     root = f"{out_dir.rstrip('/')}/commit_ledger"
-    ledger = _base_version(spark, root, run.inputs.commit_ledger, run.config.run_date)
+    ledger = _base_version(spark, root, run.inputs.table("commit_ledger"), run.config.run_date)
     label = ledgers.month_label(run.config)
     if ledger.filter(ledgers.month_index(F.col("months"), label) > 0).limit(1).count() == 0:
         raise ValueError(f"commit ledger has no column for the month of {run.config.run_date_text}")

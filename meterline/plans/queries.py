@@ -332,7 +332,7 @@ def invoice_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _settlements(r: BillingRun) -> tuple[DataFrame, DataFrame]:
-    totals = publishing.invoice_totals(r.inputs.invoice_records)
+    totals = publishing.invoice_totals(r.inputs.table("invoice_records"))
     return publishing.prepaid_settlement(r.pruned_terms, r.contract_ids, totals, r.config)
 
 
@@ -377,14 +377,14 @@ def merge_prepaid_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Prepaid ledger with the run's amounts added, as a new version."""
     r = _run(spark, tables_dir)
     amounts = ledgers.prepaid_by_tenant(r.billable_usage, r.pruned_terms)
-    return ledgers.merge_prepaid_ledger(r.inputs.prepaid_ledger, amounts, r.config)
+    return ledgers.merge_prepaid_ledger(r.inputs.table("prepaid_ledger"), amounts, r.config)
 
 
 def merge_commit_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Commit ledger with the run month's cells written."""
     r = _run(spark, tables_dir)
     amounts = ledgers.commit_consumption(r.billable_usage, r.pruned_terms)
-    return ledgers.merge_commit_ledger(r.inputs.commit_ledger, amounts, r.config)
+    return ledgers.merge_commit_ledger(r.inputs.table("commit_ledger"), amounts, r.config)
 
 
 # Stored events ----------------------------------------------------------
@@ -410,7 +410,7 @@ def platform_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Outbox events against events already stored for the run date."""
     r = _run(spark, tables_dir)
     outbox = publishing.usage_event_outbox(r.billable_detail, r.config)
-    totals = events.stored_event_totals(events.flatten_event_pages(r.inputs.event_pages))
+    totals = events.stored_event_totals(events.flatten_event_pages(r.inputs.table("event_pages")))
     return events.platform_reconciliation(outbox, totals, r.config.run_date)
 
 

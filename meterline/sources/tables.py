@@ -10,6 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.utils import AnalysisException
 
 # Columns each input must have; a table missing any of them fails the run
 # before anything is written.
@@ -30,8 +31,14 @@ REQUIRED_COLUMNS: dict[str, tuple[str, ...]] = {
 }
 
 
+# Inputs of the monthly run itself; the others feed the publish and report steps
+# and may be absent when only the run is wanted.
+RUN_TABLES = ("usage_readings", "price_cells", "customer_records", "event_types", "integration_items",
+              "support_roster", "prepaid_roster")
+
+
 class SchemaError(ValueError):
-    """An input lacks a column the run needs."""
+    """An input is missing or lacks a column the run needs."""
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -68,7 +75,24 @@ class BillingInputs:
     def from_dir(cls, spark: SparkSession, base_dir: str) -> "BillingInputs":
         """Lazily bind every input table found under ``base_dir``.
 
-        Reading Parquet only touches the footers here; the scans run when a
-        job asks for rows, with only the columns and filters it needs.
+        The run's own inputs must be present; the publish and report inputs
+        are bound when present. Reading Parquet only touches the footers here;
+        the scans run when a job asks for rows, with only the columns and
+        filters it needs.
         """
-        return cls(**{name: read_table(spark, base_dir, name) for name in REQUIRED_COLUMNS})
+        tables = {}
+        for name in REQUIRED_COLUMNS:
+            try:
+                tables[name] = read_table(spark, base_dir, name)
+            except AnalysisException as exc:
+                if name in RUN_TABLES:
+                    raise SchemaError(f"input table {name} is missing under {base_dir}") from exc
+                tables[name] = None
+        return cls(**tables)
+
+    def table(self, name: str) -> DataFrame:
+        """The named input, or a clear error when the job needs one that is absent."""
+        df = getattr(self, name)
+        if df is None:
+            raise SchemaError(f"this job needs the input table {name}")
+        return df
