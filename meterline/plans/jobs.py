@@ -10,6 +10,7 @@ that finds receipts for them sends only what is still unanswered.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,8 @@ from meterline.sources.exports import (
 )
 
 
+# Independent output tables written at the same time by the monthly run.
+PARALLEL_WRITES = 4
 # Contracts created by this run sort after every contract already listed.
 CREATED_ORD = 2**63 - 1
 
@@ -50,30 +53,33 @@ def process_files_run(spark: SparkSession, tables_dir: str, out_dir: str,
     """Run the month: terms, pruned terms, billable usage, exports and audits.
 
     Input schemas are checked when the inputs are bound, before anything is
-    written. Returns the billable usage table as written.
+    written. The run's stages are materialised first; the outputs are then
+    independent and are written concurrently. Returns the billable usage
+    table as written.
     """
     run = BillingRun.shared(spark, tables_dir, config)
     out = out_dir.rstrip("/")
-    _write(run.inputs.usage_readings.select("ord", "file_name", "tenant_id")
-           .join(run.usage_rejects.select("ord", "reason"), "ord"), f"{out}/rejects/usage")
-    _write(audit.ingest_rejects(run.inputs.price_cells), f"{out}/rejects/price_members")
-    _write(run.run_terms, f"{out}/run_terms")
-    _write(run.pruned_terms, f"{out}/pruned_terms")
-    _write(run.billable_usage, f"{out}/billable_usage")
-    matches = publishing.match_contracts(publishing.contract_plan(run.pruned_terms), run.inputs.table("contract_records"))
-    contract_ids = publishing.attach_contract_ids(run.pruned_terms, matches)
-    write_single_csv(terms_export_frame(run.pruned_terms, contract_ids), f"{out}/exports/terms_csv")
-    write_single_csv(usage_export_frame(run.billable_usage), f"{out}/exports/usage_csv")
-    audits = {
-        "ingest_rejects": audit.ingest_rejects(run.inputs.price_cells),
-        "formula_errors": audit.formula_errors(run.price_rows),
-        "unmatched_tenants": audit.unmatched_tenants(run.price_rows, run.usage_preaggregate, run.crosswalk),
-        "unmatched_skus": audit.unmatched_skus(run.enriched_price_rows),
-        "coverage_gaps": run.coverage_gaps,
-        "run_reconciliation": run.run_reconciliation(),
+    pruned = run.pruned_terms
+    contract_ids = publishing.attach_contract_ids(
+        pruned, publishing.match_contracts(publishing.contract_plan(pruned), run.inputs.table("contract_records")))
+    tables = {
+        "rejects/usage": run.usage_rejects,
+        "rejects/price_members": audit.ingest_rejects(run.inputs.price_cells),
+        "run_terms": run.run_terms,
+        "pruned_terms": pruned,
+        "billable_usage": run.billable_usage,
+        "audit/formula_errors": audit.formula_errors(run.price_rows),
+        "audit/unmatched_tenants": audit.unmatched_tenants(run.price_rows, run.usage_preaggregate, run.crosswalk),
+        "audit/unmatched_skus": audit.unmatched_skus(run.enriched_price_rows),
+        "audit/coverage_gaps": run.coverage_gaps,
+        "audit/run_reconciliation": run.run_reconciliation(),
     }
-    for name, df in audits.items():
-        _write(df, f"{out}/audit/{name}")
+    writes = [lambda path=f"{out}/{name}", df=df: _write(df, path) for name, df in tables.items()]
+    writes.append(lambda: write_single_csv(terms_export_frame(pruned, contract_ids), f"{out}/exports/terms_csv"))
+    writes.append(lambda: write_single_csv(usage_export_frame(run.billable_usage), f"{out}/exports/usage_csv"))
+    with ThreadPoolExecutor(max_workers=PARALLEL_WRITES) as pool:
+        for done in [pool.submit(w) for w in writes]:
+            done.result()
     return spark.read.parquet(f"{out}/billable_usage")
 
 
