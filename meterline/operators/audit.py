@@ -111,3 +111,12 @@ def price_book_manifest(price_rows: DataFrame) -> DataFrame:
     last = F.max_by(F.struct("archive", "member", "contract_name"), "ord")
     return (price_rows.groupBy("tenant_id").agg(last.alias("m"))
             .select("tenant_id", "m.archive", "m.member", "m.contract_name"))
+
+
+def preview(df: DataFrame, order: list[str], n: int) -> DataFrame:
+    """The first ``n`` rows of ``df`` by ``order``, each with the count of all rows.
+
+    A review aid before publishing: the limit is the point of the report.
+    """
+    total = df.select(F.count("*")).scalar()
+    return df.orderBy(*order).limit(n).withColumn("total", total)

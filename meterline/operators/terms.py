@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from meterline.config import RunConfig
 from meterline.functions import decimal_or_null
+from meterline.functions.dates import iso_date_text
 from meterline.functions.numbers import RATE_TYPE
 from meterline.operators.price_book import TERM_COLUMNS, catalog_lookup, period_columns
 
@@ -146,12 +147,18 @@ def read_amount(c: Column) -> Column:
 
 
 def coerce_terms(run_terms: DataFrame) -> DataFrame:
-    """Terms ready for delivery: typed amount, '' for null text, ISO date text."""
+    """Terms ready for delivery: typed amount, '' for null text, ISO date text.
+
+    Dates may be typed (run terms) or text (terms read back from the CSV
+    export); text dates are normalised to ``YYYY-MM-DD`` where readable.
+    """
+    types = dict(run_terms.dtypes)
+
     def text(c: str) -> Column:
         return F.coalesce(F.col(c), F.lit("")).alias(c)
 
     def iso(c: str, out: str) -> Column:
-        return F.date_format(c, "yyyy-MM-dd").alias(out)
+        return iso_date_text(F.col(c), types[c]).alias(out)
 
     return run_terms.select(
         "stage", "term_ord", text("customer_id"), text("name"),

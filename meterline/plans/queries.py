@@ -234,10 +234,8 @@ def prune_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_preview(spark: SparkSession, tables_dir: str, n: int = PREVIEW_ROWS) -> DataFrame:
     """The first n pruned terms and the count of all of them."""
-    pruned = _run(spark, tables_dir).pruned_terms
-    total = pruned.select(F.count("*")).scalar()
-    return (pruned.orderBy("stage", "term_ord").limit(n)
-            .select("stage", "term_ord", "customer_id", "name", "amount_1", total.alias("total")))
+    pruned = _run(spark, tables_dir).pruned_terms.select("stage", "term_ord", "customer_id", "name", "amount_1")
+    return audit.preview(pruned, ["stage", "term_ord"], n)
 
 
 # Rating -----------------------------------------------------------------

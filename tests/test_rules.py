@@ -213,3 +213,25 @@ def test_retraction_filter_always_applies(spark):
     assert sorted(str(r.idempotency_key) for r in remaining.collect()) == ["None", "k1", "k3", "k4"]
     none = events.retract_events(listed, dt.date(2030, 1, 1))[0]
     assert none.count() == 0
+
+
+def test_date_text(spark):
+    from meterline.functions.dates import normalize_date_text
+
+    got = _one_col(spark, ["01/02/2024", "13/02/2024", "2024-1-5", "31-12-2024", "", None, "2024/3/9", "soon"],
+                   normalize_date_text)
+    assert got == ["2024-01-02", "2024-02-13", "2024-01-05", "31-12-2024", None, None, "2024-03-09", "soon"]
+
+
+def test_coerce_terms_from_text_dates(spark):
+    from meterline.operators.terms import coerce_terms
+
+    terms = spark.createDataFrame(
+        [(0, 1, None, "Compute", "#REF!", None, "e", None, "01/02/2025", "2025-02-01", "2025-3-3")],
+        "stage int, term_ord bigint, customer_id string, name string, amount_1 string, net_payment_terms string, "
+        "event_to_track string, integration_item_id string, invoice_date string, revenue_start_date string, "
+        "revenue_end_date string")
+    row = coerce_terms(terms).collect()[0]
+    assert (row.customer_id, row.amount, row.net_payment_terms, row.integration_item_id) == ("", Decimal("0"), "", "")
+    assert (row.start_date, row.service_start, row.service_end, row.duration) == (
+        "2025-01-02", "2025-02-01", "2025-03-03", 1)

@@ -126,3 +126,12 @@ def test_usage_export_round_trip(spark, scratch):
         ("Compute, big", "12.500000", "", ""), ('Say "hi"', "-1.000000", "", "1")]
     assert len([f for f in os.listdir(f"{scratch}/usage") if f.endswith(".csv")]) == 1
     assert back[0].customer_id == "c1"
+
+
+def test_flatten_other_listings(spark):
+    from meterline.sources.snapshots import flatten_listing
+
+    docs = spark.createDataFrame([(1, '{"payload":{"data":[{"id":"e1","name":"Compute"},{"id":"e2"}]}}'),
+                                  (2, '{"payload":{}}'), (3, "not json")], "doc_no int, body string")
+    got = [tuple(r) for r in flatten_listing(docs, "id string, name string").orderBy("doc_no", "pos").collect()]
+    assert got == [(1, 0, "e1", "Compute"), (1, 1, "e2", None)]
