@@ -105,18 +105,21 @@ def file_contract_aggregate(usage: DataFrame) -> DataFrame:
     )
 
 
-def finish_preaggregate(fine: DataFrame) -> DataFrame:
-    """Second phase: per-file contract-column choice, keys, and the final combine.
+def file_choice_from_groups(fine: DataFrame) -> DataFrame:
+    """Each file's contract column, from first-phase groups (as streams keep them)."""
+    return (fine.groupBy("file_name")
+            .agg(_choose(F.count_if(_filled(CONTRACT)), F.count_if(_filled(SFDC_REF))).alias("contract_column")))
 
-    The choice is a window over each file's first-phase rows, so raw usage
-    is scanned once; a file's first-phase rows are bounded by the file's own
-    size, so no window partition grows with the whole table.
+
+def finish_preaggregate(fine: DataFrame, choice: DataFrame) -> DataFrame:
+    """Second phase: apply each file's contract column, derive keys, combine again.
+
+    ``choice`` has one row per file (file_name, contract_column), so the join
+    is broadcast by AQE after it measures the side, or split by its skew
+    handling; no task ever holds a whole file's rows.
     """
-    per_file = Window.partitionBy("file_name")
-    has_contract = F.max(_filled(CONTRACT)).over(per_file)
-    has_sfdc = F.max(_filled(SFDC_REF)).over(per_file)
-    chosen = F.when(~has_contract & has_sfdc, F.col(SFDC_REF)).otherwise(F.col(CONTRACT))
-    keyed = fine.select(
+    chosen = F.when(F.col("contract_column") == SFDC_REF, F.col(SFDC_REF)).otherwise(F.col(CONTRACT))
+    keyed = fine.join(choice.select("file_name", "contract_column"), "file_name").select(
         tenant_key(F.col("tenant_id")).alias("tenant_id"), "tenant_name",
         sku_key(F.col("sku_name")).alias("sku_key"), contract_key(chosen).alias("contract_key"),
         "meter", "first_ord", "rows")
@@ -130,13 +133,14 @@ def finish_preaggregate(fine: DataFrame) -> DataFrame:
 def usage_preaggregate(usage: DataFrame) -> DataFrame:
     """Sum of meter, first ord and row count per (tenant_id, tenant_name, sku_key, contract_key).
 
-    Computed in one pass over raw usage: rows are first combined by their raw
-    text per file, which also yields each file's contract-column choice; keys
-    are then derived on these far fewer rows and combined again. Raw usage is
-    shuffled once, after map-side partial aggregation, and a hot tenant costs
-    one partial row per task and group.
+    Raw rows are combined by their raw text per file (only the meter is parsed
+    per row), keys are derived on those far fewer rows, and they are combined
+    again. Each file's contract-column choice comes from a light aggregate of
+    three columns. Raw usage is shuffled once, after map-side partial
+    aggregation, so a tenant, file or SKU holding a third of all rows costs one
+    partial row per task and group.
     """
-    return finish_preaggregate(file_contract_aggregate(usage))
+    return finish_preaggregate(file_contract_aggregate(usage), choose_contract_column(usage))
 
 
 def resolve_usage_customers(clean: DataFrame, crosswalk: DataFrame) -> DataFrame:

@@ -16,10 +16,11 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_preaggregate_scans_usage_once_without_python(spark, sf001):
+def test_preaggregate_reads_rows_once_and_choice_columns_only(spark, sf001):
     raw = spark.read.parquet(f"{sf001}/usage_readings.parquet")
     plan = _plan(usage.usage_preaggregate(raw))
-    assert plan.count("FileScan parquet") == 1
+    assert plan.count("FileScan parquet") == 2
+    assert plan.count("ReadSchema: struct<file_name:string,contract:string,sfdc_ref:string>") == 1
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
