@@ -133,3 +133,21 @@ def test_stream_restart_counts_each_row_once(spark, sf001, scratch):
     got = current_snapshot(spark, f"{scratch}/out")
     expected = usage.usage_preaggregate(raw)
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_event_stream_restart_counts_each_page_once(spark, sf001, scratch):
+    from meterline.operators.events import current_stored_events as batch_current, flatten_event_pages
+    from meterline.streaming.stored_event_stream import current_stored_events, start_stored_event_stream
+
+    pages = spark.read.parquet(f"{sf001}/event_pages.parquet")
+    landing = os.path.join(scratch, "landing")
+    cut = pages.select(F.percentile_approx("page_no", 0.5)).collect()[0][0]
+    pages.filter(F.col("page_no") <= cut).write.parquet(f"{landing}/first")
+    args = (spark, f"{landing}/*", f"{scratch}/checkpoint", f"{scratch}/out")
+    start_stored_event_stream(*args, files_per_batch=1).awaitTermination()
+    # The second landing repeats some pages of the first, as a page fetched twice would.
+    pages.filter(F.col("page_no") >= cut - 2).write.parquet(f"{landing}/second")
+    start_stored_event_stream(*args, files_per_batch=1).awaitTermination()
+    got = current_stored_events(spark, f"{scratch}/out")
+    expected = batch_current(flatten_event_pages(pages))
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
