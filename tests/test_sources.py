@@ -45,6 +45,7 @@ def test_xlsx_reader_shared_strings_and_gaps():
 
 
 def test_scan_archives(spark, scratch):
+    # The archive, its members and the broken files are made up for the test.
     os.makedirs(scratch, exist_ok=True)
     header = ["SKU Name", "NET RATE"]
     with zipfile.ZipFile(os.path.join(scratch, "prices.zip"), "w") as zf:
@@ -76,6 +77,7 @@ def _write_csv(path, header, rows):
 
 
 def test_usage_files_by_header_and_refusals(spark, scratch):
+    # Usage exports made up for the test, one with a header lacking columns.
     first = landing_folder(1738396800000000)  # 2025-02-01T08:00:00Z
     later = landing_folder(1738569600123456)
     _write_csv(os.path.join(scratch, first, "usage/a.csv"),
@@ -97,6 +99,7 @@ def test_usage_files_by_header_and_refusals(spark, scratch):
 
 
 def test_snapshots_ignore_decoys(spark, scratch):
+    # Customer-list documents made up for the test, with three decoys.
     os.makedirs(scratch, exist_ok=True)
     docs = {
         "customers-00001.json": {"success": True, "payload": {"totalItems": 2, "data": [
