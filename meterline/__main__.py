@@ -39,6 +39,8 @@ def _config(args: argparse.Namespace) -> RunConfig:
         kwargs["support_event_type"] = args.support_event_type
     if args.now:
         kwargs["now"] = dt.datetime.fromisoformat(args.now)
+    for option in ("surcharge_from_roster", "once_per_customer", "per_contract"):
+        kwargs[option] = getattr(args, option)
     return RunConfig(**kwargs)
 
 
@@ -54,6 +56,12 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--receipts", help="Parquet table of platform receipts, for publish jobs")
     parser.add_argument("--start-date", help="first day of events to retract, for delete-events")
     parser.add_argument("--dry-run", action="store_true", help="list retractions without writing")
+    parser.add_argument("--surcharge-from-roster", action="store_true",
+                        help="charge roster customers without a support term on their placeholder")
+    parser.add_argument("--once-per-customer", action="store_true",
+                        help="charge and settle only a customer's first support and prepaid term")
+    parser.add_argument("--per-contract", action="store_true",
+                        help="rate and attribute by each row's own contract")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"meterline-{args.job}").getOrCreate()

@@ -36,6 +36,17 @@ def prepaid_by_tenant(billable: DataFrame, pruned: DataFrame) -> DataFrame:
             .agg(F.sum("amount").cast(MONEY_TYPE).alias("amount")))
 
 
+def prepaid_by_term_tenant(detail: DataFrame, pruned: DataFrame) -> DataFrame:
+    """Prepaid amount per tenant, each prepaid row under the tenant of the term
+    it was charged on (rows without a term fall back to the customer's last term)."""
+    rows = detail.filter(is_prepaid_name(F.col("event_type_name")))
+    own = pruned.select("stage", "term_ord", F.col("tenant_id").alias("own_tenant"))
+    attributed = (rows.join(own, ["stage", "term_ord"], "left")
+                  .join(_last_term(pruned), "customer_id"))
+    return (attributed.groupBy(F.coalesce("own_tenant", "last.tenant_id").alias("tenant_id"))
+            .agg(F.sum("value").cast(MONEY_TYPE).alias("amount")))
+
+
 def commit_consumption(billable: DataFrame, pruned: DataFrame) -> DataFrame:
     """Committed spend per (tenant, contract name): non-prepaid rows valued at the
     last rate and attributed to the customer's last pruned term."""

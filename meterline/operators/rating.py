@@ -54,11 +54,13 @@ def metered_usage(rollup: DataFrame, classified: DataFrame, primary: DataFrame,
     )
 
 
-def first_rates(classified: DataFrame) -> DataFrame:
-    """Per (customer_id, name): the rate of the first run term, 0 if unreadable."""
-    return (classified.groupBy("customer_id", "name")
+def first_rates(classified: DataFrame, per_contract: bool = False) -> DataFrame:
+    """Per (customer_id, name), and contract key with ``per_contract``: the rate
+    of the first run term, 0 if unreadable."""
+    keys = ["customer_id", "name"] + (["contract_key"] if per_contract else [])
+    return (classified.groupBy(*keys)
             .agg(F.min_by("amount_1", term_order()).alias("amount_1"))
-            .select("customer_id", "name", read_amount(F.col("amount_1")).alias("rate")))
+            .select(*keys, read_amount(F.col("amount_1")).alias("rate")))
 
 
 def last_rates(terms: DataFrame) -> DataFrame:
@@ -69,12 +71,25 @@ def last_rates(terms: DataFrame) -> DataFrame:
 
 
 def _rate_join(rows: DataFrame, rates: DataFrame) -> DataFrame:
+    """Attach ``rate`` by customer and name, and by contract key when the rates carry one."""
     r = rates.withColumnRenamed("customer_id", "rate_customer")
-    joined = rows.join(r, (rows["customer_id"] == r["rate_customer"])
-                       & (rows["event_type_name"] == r["name"]), "left")
+    cond = (rows["customer_id"] == r["rate_customer"]) & (rows["event_type_name"] == r["name"])
+    if "contract_key" in rates.columns:
+        r = r.withColumnRenamed("contract_key", "rate_contract")
+        cond = ((rows["customer_id"] == r["rate_customer"]) & (rows["event_type_name"] == r["name"])
+                & (rows["contract_key"] == r["rate_contract"]))
+    joined = rows.join(r, cond, "left")
     return joined.withColumn("rate", F.coalesce(F.col("rate"), F.lit(0).cast(RATE_TYPE)))
 
 
+def first_term_per_customer(terms: DataFrame) -> DataFrame:
+    """Of each customer's terms, only the first by (stage, term_ord)."""
+    first = terms.groupBy("customer_id").agg(F.min(term_order()).alias("first"))
+    return (terms.join(first, "customer_id")
+            .filter((F.col("stage") == F.col("first.stage")) & (F.col("term_ord") == F.col("first.term_ord")))
+            .drop("first"))
+
+
 def rate_usage(metered: DataFrame, rates: DataFrame) -> DataFrame:
     """Each metered row priced at its customer's first rate for the SKU name.
 
@@ -109,10 +124,18 @@ def support_surcharge(classified: DataFrame, customer_pct: DataFrame, totals: Da
     """One row per support term whose customer has pct > 0.
 
     value = customer's metered charges x pct, half-up to cents (0 without
-    usage). Each support term of the customer gets the whole value.
+    usage). Each support term of the customer gets the whole value, unless
+    the run charges once per customer; with ``surcharge_from_roster`` a
+    customer without a support term is charged on its placeholder.
     """
-    support_terms = (classified.filter(F.col("kind") == "support")
-                     .join(customer_pct.filter(F.col("pct") > 0), "customer_id")
+    support_terms = classified.filter(F.col("kind") == "support")
+    if config.surcharge_from_roster:
+        placeholders = (classified.filter(F.col("kind") == "placeholder")
+                        .join(support_terms.select("customer_id").distinct(), "customer_id", "left_anti"))
+        support_terms = support_terms.unionByName(placeholders)
+    if config.once_per_customer:
+        support_terms = first_term_per_customer(support_terms)
+    support_terms = (support_terms.join(customer_pct.filter(F.col("pct") > 0), "customer_id")
                      .join(totals, "customer_id", "left"))
     # (28,10) x (9,6) is exact in 38 digits; the product is rounded once, to cents.
     base = F.coalesce(F.col("metered_total"), F.lit(0)).cast("decimal(28,10)")
@@ -133,7 +156,10 @@ def prepaid_drawdown(classified: DataFrame, totals: DataFrame, surcharge: DataFr
     rated_surcharge = (_rate_join(surcharge, rates)
                        .groupBy("customer_id")
                        .agg(F.sum(F.col("value") * F.col("rate")).alias("surcharge_total")))
-    prepaid_terms = (classified.filter(F.col("kind") == "prepaid")
+    prepaid_terms = classified.filter(F.col("kind") == "prepaid")
+    if config.once_per_customer:
+        prepaid_terms = first_term_per_customer(prepaid_terms)
+    prepaid_terms = (prepaid_terms
                      .join(totals, "customer_id", "left")
                      .join(rated_surcharge, "customer_id", "left"))
     base = (F.coalesce(F.col("metered_total"), F.lit(0)).cast("decimal(30,10)")

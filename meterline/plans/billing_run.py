@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.config import RunConfig
-from meterline.operators import audit, identity, price_book, publishing, rating, rosters, terms, usage
+from meterline.operators import audit, identity, ledgers, price_book, publishing, rating, rosters, terms, usage
 from meterline.plans.storage import scratch_path
 from meterline.sources.tables import BillingInputs
 
@@ -171,7 +171,7 @@ class BillingRun:
 
     @cached_property
     def first_rates(self) -> DataFrame:
-        return rating.first_rates(self.classified_terms)
+        return rating.first_rates(self.classified_terms, self.config.per_contract)
 
     @cached_property
     def rated_usage(self) -> DataFrame:
@@ -213,6 +213,22 @@ class BillingRun:
         return rating.customer_charge_totals(self.metered_usage, self.rated_usage, self.support_surcharge,
                                              self.prepaid_drawdown)
 
+    # Reports -------------------------------------------------------------
+    @cached_property
+    def prepaid_by_tenant(self) -> DataFrame:
+        """Prepaid amount per tenant, attributed as the run's options say."""
+        if self.config.per_contract:
+            return ledgers.prepaid_by_term_tenant(self.billable_detail, self.pruned_terms)
+        return ledgers.prepaid_by_tenant(self.billable_usage, self.pruned_terms)
+
+    @cached_property
+    def commit_consumption(self) -> DataFrame:
+        """Commit consumption per tenant and contract name, as the run's options say."""
+        if self.config.per_contract:
+            return ledgers.commit_consumption_per_contract(self.metered_usage, self.support_surcharge,
+                                                           self.classified_terms)
+        return ledgers.commit_consumption(self.billable_usage, self.pruned_terms)
+
     # Contracts -----------------------------------------------------------
     @cached_property
     def contract_matches(self) -> DataFrame:

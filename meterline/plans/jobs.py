@@ -248,7 +248,7 @@ def prepaid_ledger_update_run(spark: SparkSession, tables_dir: str, out_dir: str
     version = f"{root}/run_date={run.config.run_date_text}"
     if run.config.run_date_text not in _versions(spark, root):
         ledger = _base_version(spark, root, run.inputs.table("prepaid_ledger"), run.config.run_date)
-        amounts = ledgers.prepaid_by_tenant(run.billable_usage, run.pruned_terms)
+        amounts = run.prepaid_by_tenant
         _write(ledgers.merge_prepaid_ledger(ledger, amounts, run.config), version)
         _write(ledgers.prepaid_postings(ledger, amounts, run.config),
                f"{out_dir.rstrip('/')}/prepaid_postings/run_date={run.config.run_date_text}")
@@ -267,7 +267,7 @@ def commit_ledger_update_run(spark: SparkSession, tables_dir: str, out_dir: str,
     label = ledgers.month_label(run.config)
     if ledger.filter(ledgers.month_index(F.col("months"), label) > 0).limit(1).count() == 0:
         raise ValueError(f"commit ledger has no column for the month of {run.config.run_date_text}")
-    amounts = ledgers.commit_consumption(run.billable_usage, run.pruned_terms)
+    amounts = run.commit_consumption
     version = f"{root}/run_date={run.config.run_date_text}"
     _write(ledgers.merge_commit_ledger(ledger, amounts, run.config), version)
     return spark.read.parquet(version).select("ord", "contract_name", "tenant_id", "months", "updated")

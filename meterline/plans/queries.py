@@ -277,7 +277,7 @@ def customer_charge_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def invoice_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each invoice of the run per customer and split key: lines, charges, credits, total."""
     r = _run(spark, tables_dir)
-    return rating.invoice_preview(r.billable_usage, r.first_rates)
+    return rating.invoice_preview(r.billable_detail, r.first_rates)
 
 
 def coverage_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -355,14 +355,12 @@ def settlement_vs_drawdown(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Ledgers ----------------------------------------------------------------
 def prepaid_by_tenant(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Prepaid amount of the run per tenant."""
-    r = _run(spark, tables_dir)
-    return ledgers.prepaid_by_tenant(r.billable_usage, r.pruned_terms)
+    return _run(spark, tables_dir).prepaid_by_tenant
 
 
 def commit_consumption(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Committed-spend consumption per tenant and contract name."""
-    r = _run(spark, tables_dir)
-    return ledgers.commit_consumption(r.billable_usage, r.pruned_terms)
+    return _run(spark, tables_dir).commit_consumption
 
 
 def commit_consumption_per_contract(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -374,15 +372,13 @@ def commit_consumption_per_contract(spark: SparkSession, tables_dir: str) -> Dat
 def merge_prepaid_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Prepaid ledger with the run's amounts added, as a new version."""
     r = _run(spark, tables_dir)
-    amounts = ledgers.prepaid_by_tenant(r.billable_usage, r.pruned_terms)
-    return ledgers.merge_prepaid_ledger(r.inputs.table("prepaid_ledger"), amounts, r.config)
+    return ledgers.merge_prepaid_ledger(r.inputs.table("prepaid_ledger"), r.prepaid_by_tenant, r.config)
 
 
 def merge_commit_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Commit ledger with the run month's cells written."""
     r = _run(spark, tables_dir)
-    amounts = ledgers.commit_consumption(r.billable_usage, r.pruned_terms)
-    return ledgers.merge_commit_ledger(r.inputs.table("commit_ledger"), amounts, r.config)
+    return ledgers.merge_commit_ledger(r.inputs.table("commit_ledger"), r.commit_consumption, r.config)
 
 
 # Stored events ----------------------------------------------------------

@@ -123,3 +123,42 @@ def test_invoice_preview_nets_prepaid_customers_to_zero(run):
         ("cB", "1"): (2, Decimal("150.00"), Decimal("-165.00"), Decimal("-15.00")),
         ("cB", ""): (1, Decimal("15.00"), Decimal("0.00"), Decimal("15.00")),
     }
+
+
+def test_option_surcharge_from_roster(spark):
+    import dataclasses
+
+    config = dataclasses.replace(CONFIG, surcharge_from_roster=True)
+    run = BillingRun(golden_inputs(spark), config)
+    charges = {(r.customer_id, r.event_type_name): r.value for r in run.billable_usage.collect()
+               if r.event_type_name in ("Enterprise Support", "Prepaid")}
+    # cB has no price-book support term: its placeholder charges 5% of 165.00.
+    assert charges[("cB", "Enterprise Support")] == Decimal("8.25")
+    assert charges[("cA", "Enterprise Support")] == Decimal("20.63")
+    assert charges[("cB", "Prepaid")] == Decimal("173.25")
+
+
+def test_option_once_per_customer(spark):
+    import dataclasses
+
+    config = dataclasses.replace(CONFIG, once_per_customer=True)
+    run = BillingRun(golden_inputs(spark, prepaid_tenants=("40", "51", "52")), config)
+    prepaid = [r.value for r in run.billable_usage.filter("event_type_name = 'Prepaid' AND customer_id = 'cB'")
+               .collect()]
+    assert prepaid == [Decimal("165.00")]
+    amounts = {r.tenant_id: r.amount for r in run.prepaid_by_tenant.collect()}
+    assert amounts["52"] == Decimal("165.00")
+
+
+def test_option_per_contract(spark):
+    import dataclasses
+
+    config = dataclasses.replace(CONFIG, per_contract=True)
+    run = BillingRun(golden_inputs(spark), config)
+    rated = {(r.contract_key, r.tenant_name): r.amount for r in run.rated_usage.filter("customer_id = 'cB'").collect()}
+    assert rated == {("SFDC#002+SFDC#003", "Beta East"): Decimal("150"), ("SFDC#004", "Beta West"): Decimal("30")}
+    prepaid = {r.customer_id: r.value for r in run.billable_usage.filter("event_type_name = 'Prepaid'").collect()}
+    assert prepaid["cB"] == Decimal("180.00")
+    commit = {(r.tenant_id, r.contract_name): r.amount for r in run.commit_consumption.collect()}
+    assert commit[("51", "SFDC#002+SFDC#003")] == Decimal("150")
+    assert commit[("52", "SFDC#004")] == Decimal("30")
