@@ -47,7 +47,7 @@ def _config(args: argparse.Namespace) -> RunConfig:
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="meterline", description="Monthly usage billing jobs on Spark.")
     parser.add_argument("job", choices=[*JOBS, "delete-events", "query"])
-    parser.add_argument("name", nargs="?", help="query name, for the query job")
+    parser.add_argument("name", nargs="?", help="query name, for the query job (run with default parameters)")
     parser.add_argument("--tables", required=True, help="folder of the run's input tables (Parquet)")
     parser.add_argument("--out", required=True, help="folder the job writes to")
     parser.add_argument("--run-date", help="run date, YYYY-MM-DD")
