@@ -13,11 +13,13 @@ from __future__ import annotations
 
 import argparse
 import datetime as dt
+from functools import cached_property
 
 from pyspark.sql import SparkSession
 
 from meterline.config import RunConfig
 from meterline.plans import jobs, queries
+from meterline.plans.billing_run import BillingRun
 
 JOBS = {
     "process-files": jobs.process_files_run,
@@ -47,7 +49,7 @@ def _config(args: argparse.Namespace) -> RunConfig:
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="meterline", description="Monthly usage billing jobs on Spark.")
     parser.add_argument("job", choices=[*JOBS, "delete-events", "query"])
-    parser.add_argument("name", nargs="?", help="query name, for the query job (run with default parameters)")
+    parser.add_argument("name", nargs="?", help="query name, for the query job")
     parser.add_argument("--tables", required=True, help="folder of the run's input tables (Parquet)")
     parser.add_argument("--out", required=True, help="folder the job writes to")
     parser.add_argument("--run-date", help="run date, YYYY-MM-DD")
@@ -76,7 +78,13 @@ def main(argv: list[str] | None = None) -> None:
     else:
         if not args.name or args.name.startswith("_") or not hasattr(queries, args.name):
             parser.error(f"unknown query: {args.name}")
-        getattr(queries, args.name)(spark, args.tables).write.mode("overwrite").parquet(args.out)
+        if config == RunConfig():
+            result = getattr(queries, args.name)(spark, args.tables)
+        elif isinstance(getattr(BillingRun, args.name, None), cached_property):
+            result = getattr(BillingRun.shared(spark, args.tables, config), args.name)
+        else:
+            parser.error(f"query {args.name} runs with the default run parameters only")
+        result.write.mode("overwrite").parquet(args.out)
 
 
 if __name__ == "__main__":
