@@ -9,6 +9,7 @@ picks broadcast or sort-merge for each join at run time from actual sizes.
 
 from __future__ import annotations
 
+import threading
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,7 @@ from meterline.sources.tables import BillingInputs
 
 
 _SHARED_RUNS: dict[tuple, "BillingRun"] = {}
+_SHARED_LOCK = threading.Lock()
 
 
 class BillingRun:
@@ -39,6 +41,8 @@ class BillingRun:
         self.config = config or RunConfig()
         self.materialize = materialize
         self._stage_dir = stage_dir
+        self._stages: dict[str, DataFrame] = {}
+        self._lock = threading.RLock()
 
     @classmethod
     def from_dir(cls, spark: SparkSession, tables_dir: str, config: RunConfig | None = None,
@@ -54,9 +58,10 @@ class BillingRun:
         of recomputing them.
         """
         key = (spark.sparkContext.applicationId, tables_dir.rstrip("/"), config or RunConfig())
-        run = _SHARED_RUNS.get(key)
-        if run is None:
-            run = _SHARED_RUNS[key] = cls.from_dir(spark, tables_dir, config)
+        with _SHARED_LOCK:
+            run = _SHARED_RUNS.get(key)
+            if run is None:
+                run = _SHARED_RUNS[key] = cls.from_dir(spark, tables_dir, config)
         return run
 
     @property
@@ -66,12 +71,19 @@ class BillingRun:
         return self._stage_dir
 
     def _stage(self, df: DataFrame, name: str) -> DataFrame:
-        """Write a stage as a table and read it back, or keep it lazy."""
+        """Write a stage as a table and read it back, or keep it lazy.
+
+        Each stage is written once per run, also when several threads of the
+        session ask for it at the same time.
+        """
         if not self.materialize:
             return df
-        path = f"{self.stage_dir}/{name}"
-        df.write.mode("overwrite").parquet(path)
-        return df.sparkSession.read.parquet(path)
+        with self._lock:
+            if name not in self._stages:
+                path = f"{self.stage_dir}/{name}"
+                df.write.mode("overwrite").parquet(path)
+                self._stages[name] = df.sparkSession.read.parquet(path)
+            return self._stages[name]
 
     # Customers -----------------------------------------------------------
     @cached_property
