@@ -178,8 +178,9 @@ class BillingRun:
     # Rating --------------------------------------------------------------
     @cached_property
     def metered_usage(self) -> DataFrame:
-        return self._stage(rating.metered_usage(self.usage_rollup, self.classified_terms,
-                                                self.primary_tenant, self.invoice_split_keys, self.config), "metered_usage")
+        metered = rating.metered_usage(self.usage_rollup, self.classified_terms, self.primary_tenant,
+                                       self.invoice_split_keys, self.config)
+        return self._stage(metered, "metered_usage")
 
     @cached_property
     def first_rates(self) -> DataFrame:

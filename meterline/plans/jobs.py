@@ -87,9 +87,8 @@ def export_terms_csv(spark: SparkSession, tables_dir: str, out_dir: str,
                      config: RunConfig | None = None) -> DataFrame:
     """Write the pruned terms with contract ids as one CSV file; return it read back."""
     run = BillingRun.shared(spark, tables_dir, config)
-    matches = publishing.match_contracts(publishing.contract_plan(run.pruned_terms), run.inputs.table("contract_records"))
-    contract_ids = publishing.attach_contract_ids(run.pruned_terms, matches)
     path = f"{out_dir.rstrip('/')}/terms_csv"
+    contract_ids = _contracts(run, None)[1]
     write_single_csv(terms_export_frame(run.pruned_terms, contract_ids), path)
     return read_terms_export(spark, path)
 

@@ -95,3 +95,19 @@ def test_event_deletion_dry_run_writes_no_new_version(spark, tables, scratch):
     remaining = spark.read.parquet(f"{scratch}/stored_events/after=2025-02-01")
     assert sorted(str(r.idempotency_key) for r in remaining.collect()) == ["None", "k0"]
     assert remaining.filter(F.col("idempotency_key") == "k1").count() == 0
+
+
+def test_command_line_runs_a_query_and_a_job(spark, tables, scratch):
+    from meterline.__main__ import main
+
+    main(["query", "invoice_preview", "--tables", tables, "--out", f"{scratch}/preview"])
+    assert spark.read.parquet(f"{scratch}/preview").count() == 4
+    main(["query", "billable_usage", "--tables", tables, "--out", f"{scratch}/options", "--per-contract",
+          "--support-event-type", "eS"])
+    prepaid = {r.customer_id: r.value for r in spark.read.parquet(f"{scratch}/options")
+               .filter("event_type_name = 'Prepaid'").collect()}
+    assert prepaid["cB"] == Decimal("180.00")
+    main(["prepaid-ledger", "--tables", tables, "--out", scratch, "--support-event-type", "eS",
+          "--now", "2025-02-02T09:30:00"])
+    row = spark.read.parquet(f"{scratch}/prepaid_ledger").collect()[0]
+    assert (row.consumed, row.last_updated) == ("1226.88", "2025-02-02 09:30:00")
