@@ -4,8 +4,8 @@ A usage key ``SFDC#1+SFDC#2`` links both references; chains of such keys form
 groups. Groups are connected components, found by iterative min-label
 propagation over the (key, reference) memberships: each round every key takes
 the smallest label of its references and every reference the smallest label of
-its keys. Rounds stop when no label changes; lineage is cut every round so a
-long chain does not grow the plan.
+its keys. Rounds stop when no label changes; each round's labels are written
+to the shared checkpoint folder, so a long chain does not grow the plan.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterline.plans.storage import cut_lineage
+from meterline.plans.storage import scratch_path, write_and_read
 
 
 def contract_memberships(keys: DataFrame) -> DataFrame:
@@ -25,13 +25,14 @@ def contract_memberships(keys: DataFrame) -> DataFrame:
 
 def linked_contract_groups(keys: DataFrame, max_rounds: int = 1000) -> DataFrame:
     """One row per reference: contract_ref, group_ref (smallest in its group), group_size."""
-    member = contract_memberships(keys)
-    labels = cut_lineage(member.select("contract_ref").distinct()
-                         .withColumn("label", F.col("contract_ref")))
-    for _ in range(max_rounds):
+    base = scratch_path(keys.sparkSession, "contract-groups")
+    member = write_and_read(contract_memberships(keys), f"{base}/members")
+    labels = write_and_read(member.select("contract_ref").distinct().withColumn("label", F.col("contract_ref")),
+                            f"{base}/labels-0")
+    for round_no in range(1, max_rounds + 1):
         key_label = member.join(labels, "contract_ref").groupBy("key").agg(F.min("label").alias("key_label"))
-        new_labels = cut_lineage(member.join(key_label, "key").groupBy("contract_ref")
-                                 .agg(F.min("key_label").alias("label")))
+        new_labels = write_and_read(member.join(key_label, "key").groupBy("contract_ref")
+                                    .agg(F.min("key_label").alias("label")), f"{base}/labels-{round_no}")
         changed = (new_labels.join(labels.withColumnRenamed("label", "old"), "contract_ref")
                    .filter(F.col("label") != F.col("old")).limit(1).count())
         labels = new_labels

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from meterline.config import RunConfig
 from meterline.operators import audit, identity, ledgers, price_book, publishing, rating, rosters, terms, usage
-from meterline.plans.storage import scratch_path
+from meterline.plans.storage import scratch_path, write_and_read
 from meterline.sources.tables import BillingInputs
 
 
@@ -80,9 +80,7 @@ class BillingRun:
             return df
         with self._lock:
             if name not in self._stages:
-                path = f"{self.stage_dir}/{name}"
-                df.write.mode("overwrite").parquet(path)
-                self._stages[name] = df.sparkSession.read.parquet(path)
+                self._stages[name] = write_and_read(df, f"{self.stage_dir}/{name}")
             return self._stages[name]
 
     # Customers -----------------------------------------------------------

@@ -35,10 +35,11 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+def write_and_read(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as a Parquet table at ``path`` and return the table read back.
 
-    A reliable checkpoint survives the loss of the executors that computed it.
+    Cuts the lineage in one job: later plans start from the written files,
+    which survive the loss of the executors that computed them.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
