@@ -235,3 +235,11 @@ def test_coerce_terms_from_text_dates(spark):
     assert (row.customer_id, row.amount, row.net_payment_terms, row.integration_item_id) == ("", Decimal("0"), "", "")
     assert (row.start_date, row.service_start, row.service_end, row.duration) == (
         "2025-01-02", "2025-02-01", "2025-03-03", 1)
+
+
+def test_broadcast_only_within_the_bound(spark):
+    lookup = spark.createDataFrame([("a", "1"), ("b", "2")], "catalog_name string, id string")
+    assert price_book.bounded_broadcast(lookup, max_rows=1) is lookup
+    hinted = price_book.bounded_broadcast(lookup, max_rows=2)
+    assert hinted is not lookup
+    assert "broadcast" in hinted._jdf.queryExecution().logical().toString().lower()
