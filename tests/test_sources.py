@@ -86,6 +86,8 @@ def test_usage_files_by_header_and_refusals(spark, scratch):
     _write_csv(os.path.join(scratch, later, "usage/a.csv"),
                ["SFDC#", "Meter", "SKU Name", "Tenant Name", "Tenant ID"], [["SFDC#2", "5", "Egress", "B", "42"]])
     _write_csv(os.path.join(scratch, first, "usage/bad.csv"), ["Tenant ID", "Meter"], [["1", "2"]])
+    _write_csv(os.path.join(scratch, first, "usage/upper.CSV"),
+               ["Tenant ID", "Tenant Name", "SKU Name", "Meter", "Contract"], [["43", "U", "x", "1", "C9"]])
     rows, refused = read_usage_files(spark, scratch)
     got = sorted((r.file_name, r.landed_at.isoformat(), r.line_no, r.tenant_id, r.tenant_name, r.sku_name,
                   r.meter, r.contract, r.sfdc_ref) for r in rows.collect())
@@ -93,6 +95,7 @@ def test_usage_files_by_header_and_refusals(spark, scratch):
         ("usage/a.csv", "2025-02-01T08:00:00", 1, "40", "Acme, Inc ", "Compute", "1,000", None, "SFDC#1"),
         ("usage/a.csv", "2025-02-01T08:00:00", 2, " 41", "Ünïcode", "x", None, "C", None),
         ("usage/a.csv", "2025-02-03T08:00:00.123456", 1, "42", "B", "Egress", "5", None, "SFDC#2"),
+        ("usage/upper.CSV", "2025-02-01T08:00:00", 1, "43", "U", "x", "1", "C9", None),
     ]
     assert [(r.file_name, r.missing) for r in refused.collect()] == [
         ("usage/bad.csv", "Tenant Name, SKU Name, Contract, SFDC#")]
