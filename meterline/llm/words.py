@@ -53,6 +53,21 @@ class _Powers:
 _POWERS = _Powers()
 
 
+def _running_sums(data: np.ndarray) -> np.ndarray:
+    """Hash sums of all prefixes; the difference of two, scaled by where it starts, is the hash of what lies between."""
+    _POWERS.reach(len(data) + 1)
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum(_BYTE_CODES[data] * _POWERS.up[: len(data)], out=sums[1:])
+    return sums
+
+
+def rolling_hashes(data: np.ndarray, window: int) -> np.ndarray:
+    """Hash of the `window` bytes before each position; near the beginning, of fewer bytes."""
+    sums = _running_sums(data)
+    starts = np.maximum(np.arange(len(data)) - window, 0)
+    return mix((sums[:-1] - sums[starts]) * _POWERS.down[starts])
+
+
 @dataclass
 class Words:
     """Words of a group of texts: `first[i]:first[i + 1]` are the words of text i."""
@@ -70,9 +85,7 @@ class Words:
         """A 64-bit hash of each word, equal for equal words."""
         if not len(self.starts):
             return np.zeros(0, dtype=np.uint64)
-        _POWERS.reach(len(self.data) + 1)
-        sums = np.zeros(len(self.data) + 1, dtype=np.uint64)
-        np.cumsum(_BYTE_CODES[self.data] * _POWERS.up[: len(self.data)], out=sums[1:])
+        sums = _running_sums(self.data)
         return mix((sums[self.ends] - sums[self.starts]) * _POWERS.down[self.starts])
 
 
