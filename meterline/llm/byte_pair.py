@@ -6,26 +6,30 @@ encodes a chunk once and reuses its ids. A cut may fall anywhere, also within a
 token, so each join is encoded anew: from the cut outwards, until both ends
 reach white space after another character. There pre-tokenisation always
 starts a new token, whatever stands around it, and the joined ids agree exactly
-with those of the whole text.
+with those of the whole text. Chunks that are new are encoded word by word, as
+most of their words are not.
 """
 
 from __future__ import annotations
 
+import struct
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-from .vocabulary import share_vocabulary, tokenizer
+from .vocabulary import PIECES, share_vocabulary, tokenizer
 from .words import groups, rolling_hashes, text_bytes
 
 #: Bytes that the rolling hash sees, and the mean distance of its cuts (a power of two).
 WINDOW = 24
 CHUNK_BYTES = 256
-#: Bytes of chunks and ids that a worker remembers.
+#: Bytes of chunks and ids, and number of words, that a worker remembers.
 REMEMBERED_BYTES = 48_000_000
+REMEMBERED_WORDS = 300_000
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -53,6 +57,23 @@ def decode_ids(encoded: DataFrame, *, vocabulary: str | None = None) -> DataFram
     return encoded.mapInArrow(_decoder(file), f"doc_id {encoded.schema['doc_id'].dataType.simpleString()}, ids binary, text string")
 
 
+class _Words:
+    """Encodes chunks, each distinct word once while it is remembered."""
+
+    def __init__(self, model: Tokenizer) -> None:
+        self.model = model
+        self.known: dict[str, bytes] = {}
+
+    def encode(self, chunks: list[str]) -> list[bytes]:
+        words = [PIECES.findall(chunk) for chunk in chunks]
+        if len(self.known) > REMEMBERED_WORDS:
+            self.known = {}
+        new = list(set().union(*words).difference(self.known))
+        for word, encoding in zip(new, self.model.encode_batch_fast(new, add_special_tokens=False), strict=True):
+            self.known[word] = struct.pack(f"<{len(encoding)}I", *encoding.ids)
+        return [b"".join(map(self.known.__getitem__, own)) for own in words]
+
+
 class _Chunks:
     """Ids of chunks met before; the older half goes when memory is used up."""
 
@@ -87,15 +108,15 @@ def chunk_edges(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 def _encoder(file):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, chunks = tokenizer(file.value), _Chunks()
+        words, chunks = _Words(tokenizer(file.value)), _Chunks()
         for batch in batches:
             for at, texts in groups(batch["text"]):
-                yield pa.record_batch([batch["doc_id"].slice(at, len(texts)), pa.array(_encode(texts, model, chunks), pa.binary())], names=["doc_id", "ids"])
+                yield pa.record_batch([batch["doc_id"].slice(at, len(texts)), pa.array(_encode(texts, words, chunks), pa.binary())], names=["doc_id", "ids"])
 
     return encode
 
 
-def _encode(texts: pa.Array, model, chunks: _Chunks) -> list[bytes]:
+def _encode(texts: pa.Array, words: _Words, chunks: _Chunks) -> list[bytes]:
     data, offsets = text_bytes(texts)
     if not len(data):
         return [b""] * len(texts)
@@ -103,11 +124,9 @@ def _encode(texts: pa.Array, model, chunks: _Chunks) -> list[bytes]:
     parts = [raw[a:b] for a, b in zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True)]
     known = {part: ids for part in set(parts) if (ids := chunks.get(part))}
     missing = [part for part in dict.fromkeys(parts) if part not in known]
-    for some in range(0, len(missing), 1_000):
-        few = missing[some : some + 1_000]
-        for part, encoding in zip(few, model.encode_batch_fast([p.decode() for p in few], add_special_tokens=False), strict=True):
-            known[part] = np.array(encoding.ids, dtype="<u4").tobytes()
-            chunks.put(part, known[part])
+    for part, ids in zip(missing, words.encode([part.decode() for part in missing]), strict=True):
+        known[part] = ids
+        chunks.put(part, ids)
     first = np.searchsorted(edges, offsets).tolist()
     return [b"".join([known[part] for part in parts[a:b]]) for a, b in zip(first[:-1], first[1:], strict=True)]
 

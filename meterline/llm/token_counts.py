@@ -9,7 +9,6 @@ them. Pieces are never shuffled: a task sends its own most frequent ones only.
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator
 
@@ -17,13 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .vocabulary import share_vocabulary, tokenizer
+from .vocabulary import PIECES, share_vocabulary, tokenizer
 from .words import groups
 
-#: Unicode white space.
-_SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
-PIECES = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
-
 #: Pieces in the broadcast table, the longest piece it takes, and the candidates each task sends for it.
 TABLE_PIECES = 50_000
 TABLE_CHARS = 32

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
@@ -11,6 +12,11 @@ from tokenizers import Tokenizer
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 
+#: Unicode white space.
+_SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
+#: Runs of other characters, each with the white space before it. No token reaches across them, so a text has the tokens of its pieces.
+PIECES = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
+
 _LOADED: dict[str, Tokenizer] = {}
 
 
