@@ -65,7 +65,7 @@ def support_fraction(c: Column | str) -> tuple[Column, Column]:
     """
     raw = _col(c)
     number = decimal_or_null(F.regexp_replace(raw, "%", ""), "decimal(38,10)")
-    fraction = F.when(number > 1, number / 100).otherwise(number).cast(PCT_TYPE)
+    fraction = F.when(number > 1, number / 100).otherwise(number).try_cast(PCT_TYPE)
     ambiguous = F.coalesce(raw.contains("%") & (number > 0) & (number <= 1), F.lit(False))
     return fraction, ambiguous
 

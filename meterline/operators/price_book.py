@@ -145,22 +145,6 @@ def conform_price_book(cells: DataFrame) -> DataFrame:
             .select("ord", "archive", "member", "tenant_id", "contract_name", *values))
 
 
-# Largest lookup broadcast to the price rows; a bigger catalog is joined by
-# an ordinary shuffle join instead.
-MAX_BROADCAST_ROWS = 100_000
-
-
-def bounded_broadcast(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast ``lookup`` only after checking it holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows of the reduced lookup; above
-    the bound the lookup is left to an ordinary join.
-    """
-    if lookup.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(lookup)
-    return lookup
-
-
 def catalog_lookup(catalog: DataFrame, case_sensitive: bool, out: str) -> DataFrame:
     """Reduce a platform catalog to one id per name: the last usable entry wins.
 
@@ -181,14 +165,14 @@ def attach_customer(price_rows: DataFrame, crosswalk: DataFrame) -> DataFrame:
 
 def attach_event_type(price_rows: DataFrame, event_types: DataFrame) -> DataFrame:
     """Add event_to_track: the event type named like the SKU, ignoring case."""
-    lookup = bounded_broadcast(catalog_lookup(event_types, case_sensitive=False, out="event_to_track"))
+    lookup = catalog_lookup(event_types, case_sensitive=False, out="event_to_track")
     joined = price_rows.join(lookup, F.lower(price_rows["sku_name"]) == lookup["catalog_name"], "left")
     return joined.drop("catalog_name")
 
 
 def attach_item(price_rows: DataFrame, items: DataFrame) -> DataFrame:
     """Add integration_item_id: the accounting item named exactly like the SKU."""
-    lookup = bounded_broadcast(catalog_lookup(items, case_sensitive=True, out="integration_item_id"))
+    lookup = catalog_lookup(items, case_sensitive=True, out="integration_item_id")
     joined = price_rows.join(lookup, price_rows["sku_name"] == lookup["catalog_name"], "left")
     return joined.drop("catalog_name")
 

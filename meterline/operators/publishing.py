@@ -156,9 +156,9 @@ def succeeded(status: Column) -> Column:
 
 
 def attach_delivery_status(pruned: DataFrame, requests: DataFrame, receipts: DataFrame) -> DataFrame:
-    """Per pruned term: SUCCESS, FAILED, NOT_SENT (rejected) or PENDING (no receipt yet)."""
+    """Per pruned term: SUCCESS, FAILED, NOT_SENT (rejected) or PENDING (no receipt yet); any success of a retried request wins."""
     answers = (receipts.filter(F.col("kind") == "obligation")
-               .groupBy("request_key").agg(F.max_by(F.struct("status_code", "body"), "status_code").alias("r")))
+               .groupBy("request_key").agg(F.max_by(F.struct("status_code", "body"), F.struct(succeeded(F.col("status_code")), "status_code")).alias("r")))
     sent = requests.select("stage", "term_ord", "request_key").join(answers, "request_key", "left")
     joined = pruned.select("stage", "term_ord").join(sent, ["stage", "term_ord"], "left")
     code = F.col("r.status_code")
@@ -181,11 +181,11 @@ def delivery_summary(requests: DataFrame, receipts: DataFrame) -> DataFrame:
     """Per request kind: total, succeeded, failed and the outcome all/partial/none.
 
     ``requests`` holds (kind, request_key). A request without a receipt counts
-    as failed: it has not been delivered.
+    as failed: it has not been delivered. Any success of a retried request wins.
     """
-    codes = receipts.groupBy("kind", "request_key").agg(F.max("status_code").alias("status_code"))
+    codes = receipts.groupBy("kind", "request_key").agg(F.max(succeeded(F.col("status_code"))).alias("delivered"))
     joined = requests.select("kind", "request_key").join(codes, ["kind", "request_key"], "left")
-    ok = F.coalesce(succeeded(F.col("status_code")), F.lit(False))
+    ok = F.coalesce("delivered", F.lit(False))
     counts = joined.groupBy("kind").agg(F.count("*").alias("total"), F.count_if(ok).alias("succeeded"))
     failed = F.col("total") - F.col("succeeded")
     outcome = (F.when(failed == 0, F.lit("all")).when(F.col("succeeded") == 0, F.lit("none"))
@@ -200,11 +200,9 @@ def contracts_to_close(pruned: DataFrame, contract_ids: DataFrame, usage_events:
     Every non-empty contract id of non-prepaid pruned terms, but only when no
     usage event failed; plus, always, each contract whose settlement succeeded.
     """
-    event_codes = receipts.filter(F.col("kind") == "usage_event").select(
-        F.col("request_key").alias("idempotency_key"), "status_code")
-    failed_events = (usage_events.select("idempotency_key")
-                     .join(event_codes, "idempotency_key", "left")
-                     .filter(~F.coalesce(succeeded(F.col("status_code")), F.lit(False))))
+    delivered = receipts.filter((F.col("kind") == "usage_event") & succeeded(F.col("status_code"))).select(
+        F.col("request_key").alias("idempotency_key"))
+    failed_events = usage_events.select("idempotency_key").join(delivered, "idempotency_key", "left_anti")
     used = (pruned.filter(~is_prepaid_name(F.col("name"))).select("stage", "term_ord")
             .join(contract_ids, ["stage", "term_ord"])
             .filter(F.col("contract_id") != "")

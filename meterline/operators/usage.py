@@ -193,6 +193,6 @@ def repeated_usage_rows(usage: DataFrame) -> DataFrame:
     cols = ["file_name", "tenant_id", "tenant_name", "sku_name", "meter", "contract", "sfdc_ref"]
     return (usage.groupBy(*cols)
             .agg(F.count("*").alias("copies"),
-                 F.count_distinct("landed_at").alias("landings"),
+                 F.size(F.collect_set("landed_at")).cast("long").alias("landings"),
                  F.min("ord").alias("first_ord"))
             .filter(F.col("copies") >= 2))

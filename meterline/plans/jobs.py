@@ -60,8 +60,10 @@ def process_files_run(spark: SparkSession, tables_dir: str, out_dir: str,
     run = BillingRun.shared(spark, tables_dir, config)
     out = out_dir.rstrip("/")
     pruned = run.pruned_terms
-    contract_ids = publishing.attach_contract_ids(
-        pruned, publishing.match_contracts(publishing.contract_plan(pruned), run.inputs.table("contract_records")))
+    known = run.inputs.contract_records
+    if known is None:  # a first run knows no contracts yet: all ids are blank
+        known = spark.createDataFrame([], "ord long, contract_id string, customer_id string, name string")
+    contract_ids = publishing.attach_contract_ids(pruned, publishing.match_contracts(publishing.contract_plan(pruned), known))
     tables = {
         "rejects/usage": run.usage_rejects,
         "rejects/price_members": audit.ingest_rejects(run.inputs.price_cells),

@@ -218,13 +218,12 @@ def classify_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def split_prepaid(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each run term is prepaid by the case-insensitive test."""
-    r = _run(spark, tables_dir)
-    return terms.split_prepaid(r.classified_terms)
+    return terms.split_prepaid(_run(spark, tables_dir).run_terms)
 
 
 def coerce_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run terms prepared for delivery."""
-    return terms.coerce_terms(_run(spark, tables_dir).classified_terms)
+    return terms.coerce_terms(_run(spark, tables_dir).run_terms)
 
 
 def prune_terms(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -322,7 +322,7 @@ _QUERIES = {
     "add_prepaid_terms": f"SELECT {_TERM_COLS} FROM prepaid_terms",
     "classify_terms": "SELECT stage, term_ord, kind FROM classified",
     "split_prepaid": """SELECT stage, term_ord, coalesce(contains(lower(name), 'prepaid'), false) AS is_prepaid
-        FROM classified""",
+        FROM run_terms""",
     "clean_support_roster": "SELECT ord, tenant_id, pct, ambiguous FROM support_rows",
     "clean_prepaid_roster": "SELECT tenant_id, first_ord FROM prepaid_tenants",
     "metered_usage": "SELECT * FROM metered",

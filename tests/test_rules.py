@@ -237,9 +237,39 @@ def test_coerce_terms_from_text_dates(spark):
         "2025-01-02", "2025-02-01", "2025-03-03", 1)
 
 
-def test_broadcast_only_within_the_bound(spark):
-    lookup = spark.createDataFrame([("a", "1"), ("b", "2")], "catalog_name string, id string")
-    assert price_book.bounded_broadcast(lookup, max_rows=1) is lookup
-    hinted = price_book.bounded_broadcast(lookup, max_rows=2)
-    assert hinted is not lookup
-    assert "broadcast" in hinted._jdf.queryExecution().logical().toString().lower()
+def test_oversized_support_percentage_is_null(spark):
+    assert _one_col(spark, ["150000", "10%"], lambda c: support_fraction(c)[0])[0] is None
+
+
+def test_any_success_of_a_retried_request_wins(spark):
+    receipts = spark.createDataFrame(
+        [("usage_event", "k1", 500, ""), ("usage_event", "k1", 201, ""), ("obligation", "o1", 500, "{}"), ("obligation", "o1", 201, '{"id": "t1"}')],
+        "kind string, request_key string, status_code int, body string")
+    sent = receipts.select("kind", "request_key").distinct()
+    assert {(r.kind, r.succeeded, r.outcome) for r in publishing.delivery_summary(sent, receipts).collect()} == {
+        ("usage_event", 1, "all"), ("obligation", 1, "all")}
+    pruned = spark.createDataFrame([(0, 1, "Compute")], "stage int, term_ord bigint, name string")
+    requests = spark.createDataFrame([(0, 1, "o1")], "stage int, term_ord bigint, request_key string")
+    status = publishing.attach_delivery_status(pruned, requests, receipts).first()
+    assert (status.push_status, status.push_error, status.billing_term_id) == ("SUCCESS", "", "t1")
+    ids = spark.createDataFrame([(0, 1, "c1")], "stage int, term_ord bigint, contract_id string")
+    events_ = spark.createDataFrame([("k1",)], "idempotency_key string")
+    settlements = spark.createDataFrame([], "request_key string, contract_id string")
+    assert [r.contract_id for r in publishing.contracts_to_close(pruned, ids, events_, settlements, receipts).collect()] == ["c1"]
+    unsent = events_.union(spark.createDataFrame([("k2",)], "idempotency_key string"))
+    assert publishing.contracts_to_close(pruned, ids, unsent, settlements, receipts).count() == 0
+
+
+def test_long_chain_of_contracts_is_one_group(spark):
+    from meterline.operators.contract_links import linked_contract_groups
+
+    keys = spark.createDataFrame([(f"C{i:03}+C{i + 1:03}",) for i in range(40)], "key string")
+    assert {(r.group_ref, r.group_size) for r in linked_contract_groups(keys).collect()} == {("C000", 41)}
+
+
+def test_every_run_term_is_delivered_and_marked(spark, sf001):
+    from meterline.plans import queries
+
+    stages = (queries.terms_with_usage, queries.add_support_terms, queries.add_prepaid_terms)
+    expected = sum(stage(spark, sf001).count() for stage in stages)
+    assert queries.coerce_terms(spark, sf001).count() == queries.split_prepaid(spark, sf001).count() == expected
