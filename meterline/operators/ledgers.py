@@ -20,6 +20,10 @@ from meterline.operators.terms import is_prepaid_name, read_amount, term_order
 STAMP_PY_FORMAT = "%Y-%m-%d %H:%M:%S"
 MONTH_FORMAT = "MMM-yyyy"
 
+# Amounts that runs posted to the ledgers; posted_at is the audit stamp.
+PREPAID_POSTINGS = f"tenant_id string, amount {MONEY_TYPE}, posted_at string, run_date date"
+COMMIT_POSTINGS = f"tenant_id string, contract_name string, amount {AMOUNT_TYPE}, posted_at string, run_date date"
+
 
 def _last_term(pruned: DataFrame) -> DataFrame:
     return (pruned.groupBy("customer_id")
@@ -95,27 +99,31 @@ def merge_prepaid_ledger(ledger: DataFrame, amounts: DataFrame, config: RunConfi
     if already_posted is not None:
         posted = already_posted.filter(F.col("run_date") == F.lit(config.run_date)).select("tenant_id")
         due = amounts.join(posted, "tenant_id", "left_anti")
-    due = due.select(F.col("tenant_id").alias("posting_tenant"), F.col("amount").alias("posting"))
+    return apply_prepaid_postings(ledger, _stamped(due, config), config)
+
+
+def _stamped(amounts: DataFrame, config: RunConfig) -> DataFrame:
+    return amounts.withColumns({"posted_at": F.lit(config.now.strftime(STAMP_PY_FORMAT)), "run_date": F.lit(config.run_date)})
+
+
+def apply_prepaid_postings(ledger: DataFrame, postings: DataFrame, config: RunConfig) -> DataFrame:
+    """The ledger with the postings of all run dates added; `updated` marks rows that this run posted to."""
+    due = postings.groupBy(F.col("tenant_id").alias("posting_tenant")).agg(
+        F.sum("amount").alias("posting"), F.max("posted_at").alias("stamp"),
+        F.bool_or(F.col("run_date") == F.lit(config.run_date)).alias("now_posted"))
     joined = ledger.join(due, strip_text(ledger["tenant_id"]) == due["posting_tenant"], "left")
     hit = F.col("posting").isNotNull()
     old = lenient_decimal(F.col("consumed"), "decimal(38,10)", drop="$,")
-    stamp = F.lit(config.now.strftime(STAMP_PY_FORMAT))
-    out = []
-    for c in ledger.columns:
-        if c == "consumed":
-            out.append(F.when(hit, money_text(old + F.col("posting"))).otherwise(F.col(c)).alias(c))
-        elif c == "last_updated":
-            out.append(F.when(hit, stamp).otherwise(F.col(c)).alias(c))
-        else:
-            out.append(F.col(c))
-    return joined.select(*out, hit.alias("updated"))
+    new = {"consumed": money_text(old + F.col("posting")), "last_updated": F.col("stamp")}
+    out = [F.when(hit, new[c]).otherwise(F.col(c)).alias(c) if c in new else F.col(c) for c in ledger.columns]
+    return joined.select(*out, F.coalesce("now_posted", F.lit(False)).alias("updated"))
 
 
 def prepaid_postings(ledger: DataFrame, amounts: DataFrame, config: RunConfig) -> DataFrame:
-    """The postings a merge applies: (tenant_id, run_date, amount) for matched tenants."""
-    matched = amounts.join(ledger.select(strip_text(F.col("tenant_id")).alias("tenant_id")).distinct(),
-                           "tenant_id", "left_semi")
-    return matched.select("tenant_id", F.lit(config.run_date).alias("run_date"), "amount")
+    """The postings of a run: (tenant_id, amount, posted_at, run_date) for tenants in the ledger."""
+    matched = amounts.where("amount is not null").join(
+        ledger.select(strip_text(F.col("tenant_id")).alias("tenant_id")).distinct(), "tenant_id", "left_semi")
+    return _stamped(matched.select("tenant_id", "amount"), config)
 
 
 def month_label(config: RunConfig) -> Column:
@@ -135,25 +143,40 @@ def merge_commit_ledger(ledger: DataFrame, amounts: DataFrame, config: RunConfig
     Fails when no ledger row has a cell for the run month.
     """
     label = month_label(config)
-    idx = month_index(F.col("months"), label)
     has_month = ledger.filter(month_index(F.col("months"), label) > 0).exists()
-    due = amounts.select(F.col("tenant_id").alias("a_tenant"), F.col("contract_name").alias("a_contract"),
-                         F.col("amount").alias("a_amount"))
-    joined = ledger.join(due, (strip_text(ledger["tenant_id"]) == due["a_tenant"])
-                         & (strip_text(ledger["contract_name"]) == due["a_contract"]), "left")
-    hit = F.col("a_amount").isNotNull() & (idx > 0)
-    new_value = money_text(F.col("a_amount"))
-    months = F.transform(F.col("months"), lambda m, i: F.when(
-        hit & (i + 1 == idx), F.struct(m["header"].alias("header"), new_value.alias("value"))).otherwise(m))
-    stamp = F.lit(config.now.strftime(STAMP_PY_FORMAT))
     guard = F.when(has_month, F.lit(True)).otherwise(
         F.raise_error(F.concat(F.lit("commit ledger has no column for "), label)))
-    out = []
-    for c in ledger.columns:
-        if c == "months":
-            out.append(months.alias("months"))
-        elif c == "last_updated":
-            out.append(F.when(hit, stamp).otherwise(F.col(c)).alias(c))
-        else:
-            out.append(F.col(c))
-    return joined.filter(guard).select(*out, hit.alias("updated"))
+    return apply_commit_postings(ledger.filter(guard), commit_postings(amounts, config), config)
+
+
+def commit_postings(amounts: DataFrame, config: RunConfig) -> DataFrame:
+    """The postings of a run: (tenant_id, contract_name, amount, posted_at, run_date)."""
+    return _stamped(amounts.where("amount is not null").select("tenant_id", "contract_name", "amount"), config)
+
+
+def apply_commit_postings(ledger: DataFrame, postings: DataFrame, config: RunConfig) -> DataFrame:
+    """The ledger with each posting in its month's cell; `updated` marks rows that this run posted to.
+
+    A month posted on several run dates takes the latest one's amount.
+    """
+    month = F.lower(F.date_format("run_date", MONTH_FORMAT))
+    monthly = (postings.groupBy("tenant_id", "contract_name", month.alias("month"))
+               .agg(F.max_by("amount", "run_date").alias("amount"), F.max("posted_at").alias("posted_at"),
+                    F.bool_or(F.col("run_date") == F.lit(config.run_date)).alias("now_posted")))
+    due = monthly.groupBy(F.col("tenant_id").alias("a_tenant"), F.col("contract_name").alias("a_contract")).agg(
+        F.map_from_entries(F.collect_list(F.struct("month", F.struct(money_text(F.col("amount")).alias("value"), "posted_at", "now_posted")))).alias("posted"))
+    joined = ledger.join(due, (strip_text(ledger["tenant_id"]) == due["a_tenant"])
+                         & (strip_text(ledger["contract_name"]) == due["a_contract"]), "left")
+    # Each cell with the key of its month; a header that comes again is no month of its own.
+    headers = F.transform("months", lambda m: F.coalesce(F.lower(strip_text(m["header"])), F.lit("")))
+    joined = joined.withColumn("headers", headers).withColumn("hits", F.map_filter("posted", lambda k, v: F.array_contains("headers", k)))
+
+    def cell(m: Column, i: Column) -> Column:
+        key = F.get(F.col("headers"), i)
+        own = F.map_contains_key("hits", key) & (F.array_position("headers", key) == i + 1)
+        return F.when(own, F.struct(m["header"].alias("header"), F.try_element_at("hits", key)["value"].alias("value"))).otherwise(m)
+
+    new = {"months": F.transform("months", cell), "last_updated": F.array_max(F.transform(F.map_values("hits"), lambda v: v["posted_at"]))}
+    changed = F.coalesce(F.size("hits") > 0, F.lit(False))
+    out = [F.when(changed, new[c]).otherwise(F.col(c)).alias(c) if c in new else F.col(c) for c in ledger.columns]
+    return joined.select(*out, F.coalesce(F.exists(F.map_values("hits"), lambda v: v["now_posted"]), F.lit(False)).alias("updated"))

@@ -38,13 +38,20 @@ def _write(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def _read_optional(spark: SparkSession, path: str | None) -> DataFrame | None:
-    if not path:
-        return None
+def _read_existing(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+    """The table at ``path``, or None when nothing was written there yet; any other failure is raised."""
+    reader = spark.read.schema(schema) if schema else spark.read
     try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+        return reader.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
+def _read_receipts(spark: SparkSession, path: str | None) -> DataFrame | None:
+    """Receipts at ``path``; a path that cannot be read is an error, or answered requests would be sent again."""
+    return spark.read.parquet(path) if path else None
 
 
 # The monthly run ---------------------------------------------------------
@@ -131,8 +138,13 @@ def created_contracts(requests: DataFrame, receipts: DataFrame) -> DataFrame:
     """Contracts the platform created, from successful create receipts."""
     ok = receipts.filter((F.col("kind") == "contract") & publishing.succeeded(F.col("status_code")))
     new_id = F.coalesce(F.get_json_object("body", "$.payload.id"), F.get_json_object("body", "$.id"))
-    return (requests.join(ok.select("request_key", new_id.alias("contract_id")), "request_key")
-            .select(F.lit(CREATED_ORD).alias("ord"), "contract_id", "customer_id", "name"))
+    return (requests.join(ok.select("request_key", new_id.alias("contract_id")).where("contract_id is not null"), "request_key")
+            .select(F.lit(CREATED_ORD).alias("ord"), "contract_id", "customer_id", "name").distinct())
+
+
+def _recorded_contracts(spark: SparkSession, out: str) -> DataFrame | None:
+    """Contracts that step 1 recorded in the same output folder, for the steps after it."""
+    return _read_existing(spark, f"{out}/contracts_created", "ord long, contract_id string, customer_id string, name string")
 
 
 def publish_contracts_run(spark: SparkSession, tables_dir: str, out_dir: str,
@@ -147,29 +159,29 @@ def publish_contracts_run(spark: SparkSession, tables_dir: str, out_dir: str,
     matches, _ = _contracts(run, None)
     requests = publishing.contract_outbox(matches, run.config)
     _write(requests, f"{out}/outbox/contract")
-    receipts = _read_optional(spark, receipts_path)
+    receipts = _read_receipts(spark, receipts_path)
     _write(_pending(spark.read.parquet(f"{out}/outbox/contract"), "request_key", receipts, "contract"),
            f"{out}/outbox/contract_pending")
-    new = None
     if receipts is not None:
-        new = created_contracts(spark.read.parquet(f"{out}/outbox/contract"), receipts)
-        _write(new, f"{out}/contracts_created")
-        new = spark.read.parquet(f"{out}/contracts_created")
-    _write(_contracts(run, new)[1], f"{out}/terms_contract_ids")
+        _write(created_contracts(spark.read.parquet(f"{out}/outbox/contract"), receipts), f"{out}/contracts_created")
+    _write(_contracts(run, _recorded_contracts(spark, out))[1], f"{out}/terms_contract_ids")
     return spark.read.parquet(f"{out}/outbox/contract")
 
 
 def publish_obligations_run(spark: SparkSession, tables_dir: str, out_dir: str,
                             config: RunConfig | None = None, receipts_path: str | None = None) -> DataFrame:
-    """Step 2: one obligation request per pruned term with a contract id."""
+    """Step 2: one obligation request per pruned term with a contract id.
+
+    Steps 2 to 4 know the contracts that step 1 recorded in the same ``out_dir``.
+    """
     run = BillingRun.shared(spark, tables_dir, config)
     out = out_dir.rstrip("/")
-    _, contract_ids = _contracts(run, None)
+    _, contract_ids = _contracts(run, _recorded_contracts(spark, out))
     requests, rejects = publishing.obligation_requests(run.pruned_terms, contract_ids, run.config)
     _write(requests, f"{out}/outbox/obligation")
     _write(rejects, f"{out}/rejects/obligation")
     written = spark.read.parquet(f"{out}/outbox/obligation")
-    receipts = _read_optional(spark, receipts_path)
+    receipts = _read_receipts(spark, receipts_path)
     _write(_pending(written, "request_key", receipts, "obligation"), f"{out}/outbox/obligation_pending")
     empty = spark.createDataFrame([], publishing.RECEIPT_SCHEMA)
     status = publishing.attach_delivery_status(run.pruned_terms, written,
@@ -185,13 +197,13 @@ def publish_usage_events_run(spark: SparkSession, tables_dir: str, out_dir: str,
     out = out_dir.rstrip("/")
     _write(publishing.usage_event_outbox(run.billable_detail, run.config), f"{out}/outbox/usage_event")
     written = spark.read.parquet(f"{out}/outbox/usage_event")
-    receipts = _read_optional(spark, receipts_path)
+    receipts = _read_receipts(spark, receipts_path)
     _write(_pending(written, "idempotency_key", receipts, "usage_event"), f"{out}/outbox/usage_event_pending")
     if receipts is not None:
         requests = written.select(F.lit("usage_event").alias("kind"),
                                   F.col("idempotency_key").alias("request_key"))
         _write(publishing.delivery_summary(requests, receipts), f"{out}/delivery_summary/usage_event")
-        _, contract_ids = _contracts(run, None)
+        _, contract_ids = _contracts(run, _recorded_contracts(spark, out))
         no_settlements = spark.createDataFrame([], "request_key string, contract_id string")
         close = publishing.contracts_to_close(run.pruned_terms, contract_ids, written, no_settlements, receipts)
         _write(close.select("contract_id", F.lit("MARK_AS_PROCESSED").alias("action")),
@@ -206,13 +218,13 @@ def apply_prepaid_run(spark: SparkSession, tables_dir: str, out_dir: str,
     out = out_dir.rstrip("/")
     totals = publishing.invoice_totals(run.inputs.table("invoice_records"))
     _write(totals, f"{out}/invoice_totals")
-    _, contract_ids = _contracts(run, None)
+    _, contract_ids = _contracts(run, _recorded_contracts(spark, out))
     settlements, rejects = publishing.prepaid_settlement(run.pruned_terms, contract_ids,
                                                          spark.read.parquet(f"{out}/invoice_totals"), run.config)
     _write(settlements, f"{out}/outbox/settlement")
     _write(rejects, f"{out}/rejects/settlement")
     written = spark.read.parquet(f"{out}/outbox/settlement")
-    receipts = _read_optional(spark, receipts_path)
+    receipts = _read_receipts(spark, receipts_path)
     _write(_pending(written, "request_key", receipts, "settlement"), f"{out}/outbox/settlement_pending")
     if receipts is not None:
         ok = receipts.filter((F.col("kind") == "settlement") & publishing.succeeded(F.col("status_code")))
@@ -222,56 +234,48 @@ def apply_prepaid_run(spark: SparkSession, tables_dir: str, out_dir: str,
 
 
 # Ledgers -----------------------------------------------------------------
-def _versions(spark: SparkSession, root: str) -> list[str]:
-    """Run dates of the committed versions under ``root`` (one small listing)."""
-    found = _read_optional(spark, root)
-    if found is None or "run_date" not in found.columns:
-        return []
-    return sorted(str(r[0]) for r in found.select("run_date").distinct().collect())
-
-
-def _base_version(spark: SparkSession, root: str, base: DataFrame, run_date: dt.date) -> DataFrame:
-    earlier = [v for v in _versions(spark, root) if v < run_date.isoformat()]
-    if not earlier:
-        return base
-    return (spark.read.parquet(f"{root}/run_date={earlier[-1]}").drop("updated"))
+def _posted(spark: SparkSession, root: str, run_date: dt.date) -> bool:
+    """Whether ``root`` holds the ledger version of a run date."""
+    versions = _read_existing(spark, root, "ord long, run_date date")
+    return versions is not None and not versions.where(F.col("run_date") == F.lit(run_date)).isEmpty()
 
 
 def prepaid_ledger_update_run(spark: SparkSession, tables_dir: str, out_dir: str,
                               config: RunConfig | None = None) -> DataFrame:
     """Post the run's prepaid amounts to the prepaid ledger, once per run date.
 
-    Ledger versions are stored by run date; a version that exists means the
-    run was posted, so applying it again, or after a restart, adds nothing.
+    The postings of a run date are written before its ledger version. A run
+    stopped in between posts again in place of the first attempt; once the
+    version exists, its postings stay. Each version is the original ledger plus
+    the postings of all run dates, so runs may be posted in any order.
     """
     run = BillingRun.shared(spark, tables_dir, config)
-    root = f"{out_dir.rstrip('/')}/prepaid_ledger"
-    version = f"{root}/run_date={run.config.run_date_text}"
-    if run.config.run_date_text not in _versions(spark, root):
-        ledger = _base_version(spark, root, run.inputs.table("prepaid_ledger"), run.config.run_date)
-        amounts = run.prepaid_by_tenant
-        _write(ledgers.merge_prepaid_ledger(ledger, amounts, run.config), version)
-        _write(ledgers.prepaid_postings(ledger, amounts, run.config),
-               f"{out_dir.rstrip('/')}/prepaid_postings/run_date={run.config.run_date_text}")
-    return spark.read.parquet(version).select("ord", "tenant_id", "consumed", "updated")
+    out = out_dir.rstrip("/")
+    ledger, day = run.inputs.table("prepaid_ledger"), f"run_date={run.config.run_date_text}"
+    if not _posted(spark, f"{out}/prepaid_ledger", run.config.run_date):
+        _write(ledgers.prepaid_postings(ledger, run.prepaid_by_tenant, run.config).drop("run_date"), f"{out}/prepaid_postings/{day}")
+    postings = spark.read.schema(ledgers.PREPAID_POSTINGS).parquet(f"{out}/prepaid_postings")
+    _write(ledgers.apply_prepaid_postings(ledger, postings, run.config), f"{out}/prepaid_ledger/{day}")
+    return spark.read.parquet(f"{out}/prepaid_ledger/{day}").select("ord", "tenant_id", "consumed", "updated")
 
 
 def commit_ledger_update_run(spark: SparkSession, tables_dir: str, out_dir: str,
                              config: RunConfig | None = None) -> DataFrame:
     """Write the run's commit consumption into the run month of the commit ledger.
 
-    Fails, writing nothing, when no ledger row has the run month's column.
+    Each version is the original ledger with the months of all runs so far, in
+    whatever order they ran. Fails, writing nothing, when no ledger row has the
+    run month's column.
     """
     run = BillingRun.shared(spark, tables_dir, config)
-    root = f"{out_dir.rstrip('/')}/commit_ledger"
-    ledger = _base_version(spark, root, run.inputs.table("commit_ledger"), run.config.run_date)
-    label = ledgers.month_label(run.config)
-    if ledger.filter(ledgers.month_index(F.col("months"), label) > 0).limit(1).count() == 0:
+    out = out_dir.rstrip("/")
+    ledger, day = run.inputs.table("commit_ledger"), f"run_date={run.config.run_date_text}"
+    if ledger.filter(ledgers.month_index(F.col("months"), ledgers.month_label(run.config)) > 0).isEmpty():
         raise ValueError(f"commit ledger has no column for the month of {run.config.run_date_text}")
-    amounts = run.commit_consumption
-    version = f"{root}/run_date={run.config.run_date_text}"
-    _write(ledgers.merge_commit_ledger(ledger, amounts, run.config), version)
-    return spark.read.parquet(version).select("ord", "contract_name", "tenant_id", "months", "updated")
+    _write(ledgers.commit_postings(run.commit_consumption, run.config).drop("run_date"), f"{out}/commit_postings/{day}")
+    postings = spark.read.schema(ledgers.COMMIT_POSTINGS).parquet(f"{out}/commit_postings")
+    _write(ledgers.apply_commit_postings(ledger, postings, run.config), f"{out}/commit_ledger/{day}")
+    return spark.read.parquet(f"{out}/commit_ledger/{day}").select("ord", "contract_name", "tenant_id", "months", "updated")
 
 
 # Stored events -----------------------------------------------------------

@@ -13,6 +13,7 @@ from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from meterline.plans import jobs
 from tests.golden import CONFIG, golden_inputs
@@ -74,6 +75,75 @@ def test_prepaid_ledger_posts_once_per_run_date(spark, tables, scratch):
     assert third == {"40": "1453.76"}
 
 
+def test_prepaid_postings_add_up_in_any_order_and_after_a_stop(spark, tables, scratch, monkeypatch):
+    def post(month):
+        config = dataclasses.replace(CONFIG, run_date=dt.date(2025, month, 1))
+        return {r.tenant_id: r.consumed for r in jobs.prepaid_ledger_update_run(spark, tables, scratch, config).collect()}
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    post(2)
+    with monkeypatch.context() as stopped:  # the postings are written, the ledger version is not
+        stopped.setattr(jobs.ledgers, "apply_prepaid_postings", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            post(1)
+    assert post(1) == {"40": "1453.76"}
+    assert post(3) == {"40": "1680.64"}
+    assert post(3) == {"40": "1680.64"}
+
+
+def test_commit_months_posted_late_stay_in_later_versions(spark, scratch):
+    cells = [("Jan-2025", ""), ("Feb-2025", "1.00"), ("feb-2025 ", "kept")]
+    ledger = spark.createDataFrame([(0, "c", " 40", cells, "before"), (1, "c", "41", cells, "before")],
+                                   "ord long, contract_name string, tenant_id string, months array<struct<header:string,value:string>>, last_updated string")
+    postings = None
+    for month, amount in ((2, "20"), (1, "10")):
+        config = dataclasses.replace(CONFIG, run_date=dt.date(2025, month, 1))
+        amounts = spark.createDataFrame([("40", "c", Decimal(amount))], "tenant_id string, contract_name string, amount decimal(38,10)")
+        new = jobs.ledgers.commit_postings(amounts, config)
+        postings = new if postings is None else postings.union(new)
+    rows = {r.ord: r for r in jobs.ledgers.apply_commit_postings(ledger, postings, config).collect()}
+    assert [m.value for m in rows[0].months] == ["10.00", "20.00", "kept"] and rows[0].updated
+    assert [m.value for m in rows[1].months] == ["", "1.00", "kept"] and not rows[1].updated and rows[1].last_updated == "before"
+
+
+def test_contracts_created_in_step_one_reach_the_later_steps(spark, tables, scratch):
+    """Receipts and ids are made up for the test; a failed first attempt of each request does not count."""
+    def answer(name, key, kind):
+        sent = spark.read.parquet(f"{scratch}/outbox/{name}").select(F.lit(kind).alias("kind"), F.col(key).alias("request_key"))
+        failed = sent.select("kind", "request_key", F.lit(500).alias("status_code"), F.lit("{}").alias("body"))
+        done = sent.select("kind", "request_key", F.lit(201), F.concat(F.lit('{"id":"'), F.substring("request_key", 1, 8), F.lit('"}')))
+        failed.union(done).write.parquet(f"{scratch}/receipts/{name}")
+        return f"{scratch}/receipts/{name}"
+
+    jobs.publish_contracts_run(spark, tables, scratch, CONFIG)
+    jobs.publish_contracts_run(spark, tables, scratch, CONFIG, receipts_path=answer("contract", "request_key", "contract"))
+    created = {r.contract_id for r in spark.read.parquet(f"{scratch}/contracts_created").collect()}
+    assert len(created) == 2
+
+    assert {r.contract_id for r in jobs.publish_obligations_run(spark, tables, scratch, CONFIG).collect()} == created
+    assert spark.read.parquet(f"{scratch}/rejects/obligation").isEmpty()
+    jobs.publish_obligations_run(spark, tables, scratch, CONFIG, receipts_path=answer("obligation", "request_key", "obligation"))
+    assert spark.read.parquet(f"{scratch}/outbox/obligation_pending").isEmpty()
+    assert {r.push_status for r in spark.read.parquet(f"{scratch}/delivery_status/obligation").collect()} == {"SUCCESS"}
+
+    jobs.publish_usage_events_run(spark, tables, scratch, CONFIG)
+    jobs.publish_usage_events_run(spark, tables, scratch, CONFIG, receipts_path=answer("usage_event", "idempotency_key", "usage_event"))
+    assert [r.outcome for r in spark.read.parquet(f"{scratch}/delivery_summary/usage_event").collect()] == ["all"]
+    assert {r.contract_id for r in spark.read.parquet(f"{scratch}/outbox/contract_close").collect()} == created
+
+    settled = {r.contract_id for r in jobs.apply_prepaid_run(spark, tables, scratch, CONFIG).collect()}
+    assert settled and settled <= created
+    jobs.apply_prepaid_run(spark, tables, scratch, CONFIG, receipts_path=answer("settlement", "request_key", "settlement"))
+    assert {r.contract_id for r in spark.read.parquet(f"{scratch}/outbox/settlement_close").collect()} == settled
+
+
+def test_unreadable_receipts_are_an_error(spark, tables, scratch):
+    with pytest.raises(AnalysisException):
+        jobs.publish_contracts_run(spark, tables, scratch, CONFIG, receipts_path=f"{scratch}/none")
+
+
 def test_commit_ledger_fails_without_month_and_writes_nothing(spark, tables, scratch):
     ledger = jobs.commit_ledger_update_run(spark, tables, scratch, CONFIG)
     assert {r.tenant_id: r.updated for r in ledger.collect()} == {"40": True, "52": False}
