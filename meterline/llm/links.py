@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from meterline.plans.storage import scratch_path, write_and_read
 
+#: Tasks that the neighbours of one node are dealt to.
+SALTS = 16
+
 
 class UnionFind:
     """Disjoint sets over 0..n-1; the smallest member stands for each set."""
@@ -76,14 +79,21 @@ def _checksum(stars: DataFrame) -> tuple:
     return tuple(stars.agg(F.count("*"), F.bit_xor(code), F.sum(code % 1_000_003)).first())
 
 
+def _with_lowest(rows: DataFrame, lowest: DataFrame) -> DataFrame:
+    """Give each row its node's `lowest`. A node's rows are dealt to several tasks, as one node may have most of them."""
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64("component"), F.lit(SALTS)).cast("int"))
+    copies = lowest.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return salted.join(copies, ["node", "salt"]).drop("salt")
+
+
 def _large_star(stars: DataFrame) -> DataFrame:
     both = stars.union(stars.select("component", "node"))
     lowest = both.groupBy("node").agg(F.min("component").alias("lowest"))
-    return (both.where("component > node").join(lowest, "node")
+    return (_with_lowest(both.where("component > node"), lowest)
             .select(F.col("component").alias("node"), F.least("node", "lowest").alias("component")))
 
 
 def _small_star(stars: DataFrame) -> DataFrame:
     lowest = stars.groupBy("node").agg(F.min("component").alias("lowest"))
-    moved = stars.join(lowest, "node").where("component != lowest").select("component", "lowest")
+    moved = _with_lowest(stars, lowest).where("component != lowest").select("component", "lowest")
     return moved.union(lowest).toDF("node", "component").distinct()
