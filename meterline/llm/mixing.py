@@ -29,6 +29,8 @@ SHARDS = 256
 #: Groups that a source's documents are numbered in, so that a large source is numbered by many tasks.
 LANES = 512
 WEIGHTS = (3, 1, 2)
+#: Slots that a task draws, as long as there are more shards than tasks.
+TASK_SLOTS = 50_000
 
 
 def targets(sizes: list[int], weights: list[float], total: float, most: float) -> list[float]:
@@ -136,7 +138,8 @@ def mix_sources(docs: DataFrame, *, share: float = 1.5, most: int = 2, weights:
     dealt = deal_slots([p[4] for p in plan], shards, seed)
     first = np.cumsum(dealt, axis=0) - dealt
     runs = [(int(source), int(shard), int(first[shard, source]), int(dealt[shard, source])) for shard, source in zip(*np.nonzero(dealt), strict=True)]
-    slots = (spark.createDataFrame(runs, "source_no long, shard long, first long, count long").repartition("shard")
+    slots = (spark.createDataFrame(runs, "source_no long, shard long, first long, count long")
+             .repartition(min(shards, 1 + int(dealt.sum()) // TASK_SLOTS), "shard")
              .mapInArrow(_draw_blocks([p[3] for p in plan], seed), "source_no long, shard long, slot long, turn long, block long"))
     return documents, slots.join(_blocks(documents, block_words), ["source_no", "block"]).drop("block")
 
