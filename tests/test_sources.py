@@ -6,10 +6,14 @@ import csv
 import io
 import json
 import os
+import random
 import zipfile
+from collections import Counter
 
 from meterline.sources.archives import read_xlsx_rows, scan_archives
+from meterline.sources.delimited import read_csv_cells
 from meterline.sources.exports import read_usage_export, write_single_csv
+from meterline.sources.roster_files import read_prepaid_rosters, read_support_rosters
 from meterline.sources.snapshots import flatten_snapshots, read_snapshot_documents
 from meterline.sources.usage_files import landing_folder, read_usage_files
 
@@ -141,3 +145,47 @@ def test_flatten_other_listings(spark):
                                   (2, '{"payload":{}}'), (3, "not json")], "doc_no int, body string")
     got = [tuple(r) for r in flatten_listing(docs, "id string, name string").orderBy("doc_no", "pos").collect()]
     assert got == [(1, 0, "e1", "Compute"), (1, 1, "e2", None)]
+
+
+def test_csv_fields_keep_line_breaks_across_splits(spark, scratch):
+    # Random fields made up for the test; one file has no line break in a field, one is only a header.
+    draws, written = random.Random(2), {}
+    os.makedirs(f"{scratch}/in +#", exist_ok=True)
+    parts = ["a", "é", " ", ",", '"', "\n", "\r\n", "x" * 30]
+    for name, line_end, pieces, count in (("a.csv", "\n", parts, 900), ("b.CSV", "\r\n", parts, 900), ("c.csv", "\n", parts[:5], 900), ("d.csv", "\n", parts, 0)):
+        width = draws.choice([3, 70])
+        rows = [["".join(draws.choices(pieces, k=draws.randrange(5))) for _ in range(width)] for _ in range(count)]
+        written[name] = [[f"h{i}" for i in range(width)], *rows]
+        with open(f"{scratch}/in +#/{name}", "w", newline="", encoding="utf-8-sig") as f:
+            csv.writer(f, lineterminator=line_end).writerows(written[name])
+    sizes = {"spark.sql.files.maxPartitionBytes": "20000", "spark.sql.files.openCostInBytes": "1000"}
+    before = {key: spark.conf.get(key) for key in sizes}
+    try:
+        for key, value in sizes.items():
+            spark.conf.set(key, value)
+        read = read_csv_cells(spark, scratch).collect()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    for name, rows in written.items():
+        got = sorted((r.row_no, r.cells) for r in read if r.path.endswith(f"/in +#/{name}"))
+        assert [(at, cells[: len(rows[0])]) for at, cells in got] == [(at, [v or None for v in row]) for at, row in enumerate(rows)]
+
+
+def test_rosters_alike_as_csv_and_workbook(spark, scratch):
+    # Rosters made up for the test, with rows of empty cells and files to refuse.
+    rows = [["Name", "Tenant ID", "Region", "Tier", "Pct"], ["A\nB", " 40", "EU", None, "10%"], [None] * 5, ["C", "41", None, None, None], ["C", "41", None, None, None]]
+    os.makedirs(scratch, exist_ok=True)
+    for name, content in (("support.csv", rows), ("no_tenant.csv", [["Name", "Tenant", "c", "d", "e"], ["A", "1", "", "", ""]]), ("narrow.csv", [r[:4] for r in rows])):
+        _write_csv(f"{scratch}/{name}", content[0], content[1:])
+    for name, content in (("support.XLSX", _xlsx_with_shared_strings(rows)), ("broken.xlsx", b"no workbook"), ("notes.txt", b"text")):
+        with open(f"{scratch}/{name}", "wb") as f:
+            f.write(content)
+    read, refused = read_support_rosters(spark, scratch)
+    expected = [(0, " 40", "10%"), (1, None, None), (2, "41", None), (3, "41", None)]
+    assert Counter(map(tuple, read.collect())) == Counter((name, *row) for name in ("support.csv", "support.XLSX") for row in expected)
+    assert {r.file_name for r in refused.collect()} == {"no_tenant.csv", "narrow.csv", "broken.xlsx", "notes.txt"}
+    prepaid, refused = read_prepaid_rosters(spark, scratch)
+    assert {(r.file_name, r.row_no, r.tenant_id) for r in prepaid.where("file_name like 'support%'").collect()} == {
+        (name, at, tenant) for name in ("support.csv", "support.XLSX") for at, tenant, _ in expected}
+    assert {r.file_name for r in refused.collect()} == {"broken.xlsx", "notes.txt"}
