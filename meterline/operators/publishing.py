@@ -129,12 +129,12 @@ def prepaid_settlement(pruned: DataFrame, contract_ids: DataFrame, totals: DataF
         return F.col(c).isNull() | (F.col(c) == "")
 
     missing = blank("customer_id") | blank("contract_id") | blank("event_to_track")
-    valid = candidates.filter(~missing)
     if config.once_per_customer:
-        first = valid.groupBy("customer_id").agg(F.min(term_order()).alias("first"))
-        valid = (valid.join(first, "customer_id")
-                 .filter((F.col("stage") == F.col("first.stage")) & (F.col("term_ord") == F.col("first.term_ord")))
-                 .drop("first"))
+        first = candidates.groupBy("customer_id").agg(F.min(term_order()).alias("first"))
+        candidates = (candidates.join(first, "customer_id")
+                      .filter((F.col("stage") == F.col("first.stage")) & (F.col("term_ord") == F.col("first.term_ord")))
+                      .drop("first"))
+    valid = candidates.filter(~missing)
     settled = (valid
                .join(totals.select("customer_id", "contract_id", "total"),
                      ["customer_id", "contract_id"], "left"))

@@ -19,6 +19,9 @@ TERMS_EXPORT_COLUMNS = (
     "invoice_type", "revenue_product_id", "amount_1", "value_1", "amount_2", "value_2", "class_id",
     "contract_name",
 )
+# The same after publishing: with the answer to each term's request.
+DELIVERY_COLUMNS = ("push_status", "push_error", "billing_term_id")
+DELIVERED_TERMS_COLUMNS = (*(c for c in TERMS_EXPORT_COLUMNS if c != "tenant_id"), *DELIVERY_COLUMNS)
 # Columns of the usage upload file, in file order.
 USAGE_EXPORT_COLUMNS = ("customer_id", "event_type_name", "datetime", "value", "differentiator", "invoice")
 
@@ -33,9 +36,12 @@ def _day(c: str) -> Column:
     return F.date_format(c, "yyyy-MM-dd")
 
 
-def terms_export_frame(pruned: DataFrame, contract_ids: DataFrame) -> DataFrame:
-    """Pruned terms with contract ids in upload layout, every column as text."""
+def terms_export_frame(pruned: DataFrame, contract_ids: DataFrame, status: DataFrame | None = None) -> DataFrame:
+    """Pruned terms with contract ids, and their delivery status if given, in upload layout, every column as text."""
     t = pruned.join(contract_ids.select("stage", "term_ord", "contract_id"), ["stage", "term_ord"], "left")
+    delivery = DELIVERY_COLUMNS if status is not None else ()
+    if delivery:
+        t = t.join(status.select("stage", "term_ord", *delivery), ["stage", "term_ord"], "left")
     blank = F.lit("")
     one = F.lit("1")
     cols = {
@@ -51,7 +57,7 @@ def terms_export_frame(pruned: DataFrame, contract_ids: DataFrame) -> DataFrame:
         "value_2": blank, "class_id": blank, "contract_name": F.col("contract_name"),
     }
     return (t.orderBy("stage", "term_ord")
-            .select(*[cols[c].cast("string").alias(c) for c in TERMS_EXPORT_COLUMNS]))
+            .select(*[cols[c].cast("string").alias(c) for c in TERMS_EXPORT_COLUMNS], *delivery))
 
 
 def usage_export_frame(billable: DataFrame) -> DataFrame:
@@ -78,6 +84,11 @@ def read_terms_export(spark: SparkSession, path: str) -> DataFrame:
     return _read_csv(spark, path, TERMS_EXPORT_COLUMNS)
 
 
+def read_delivered_terms_export(spark: SparkSession, path: str) -> DataFrame:
+    """The terms export with delivery status read back as text."""
+    return _read_csv(spark, path, DELIVERED_TERMS_COLUMNS)
+
+
 def read_usage_export(spark: SparkSession, path: str) -> DataFrame:
     """The usage export read back, value as a decimal."""
     df = _read_csv(spark, path, USAGE_EXPORT_COLUMNS)
