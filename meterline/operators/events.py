@@ -78,13 +78,18 @@ def flatten_event_pages(pages: DataFrame) -> DataFrame:
 
 def current_stored_events(events: DataFrame) -> DataFrame:
     """One row per idempotency key: its last listing and how many rows list it."""
+    return last_listings(events).drop("invoice_split_key")
+
+
+def last_listings(events: DataFrame) -> DataFrame:
+    """As `current_stored_events`, with the invoice split key of the last listing."""
     keyed = events.filter(F.col("idempotency_key").isNotNull())
-    last = F.max_by(F.struct("customer_id", "event_type_id", "datetime", "value"),
+    last = F.max_by(F.struct("customer_id", "event_type_id", "datetime", "value", "invoice_split_key"),
                     F.struct("fetched_at", "page_no", "pos"))
     return (keyed.groupBy("idempotency_key")
             .agg(last.alias("last"), F.count("*").alias("listings"))
             .select("idempotency_key", "last.customer_id", "last.event_type_id", "last.datetime",
-                    "last.value", "listings"))
+                    "last.value", "last.invoice_split_key", "listings"))
 
 
 def stored_event_totals(events: DataFrame) -> DataFrame:

@@ -126,6 +126,17 @@ def prepaid_postings(ledger: DataFrame, amounts: DataFrame, config: RunConfig) -
     return _stamped(matched.select("tenant_id", "amount"), config)
 
 
+def posting_changes(ledger: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per ledger row: what its tenant was posted before and after a correction, what is consumed now, and whether they differ."""
+    none = F.lit(0).cast(MONEY_TYPE)
+    sides = (before.select("tenant_id", F.col("amount").alias("posted"), none.alias("corrected"))
+             .unionByName(after.select("tenant_id", none.alias("posted"), F.col("amount").alias("corrected"))))
+    sums = sides.groupBy(F.col("tenant_id").alias("of")).agg(*(F.sum(side).cast(MONEY_TYPE).alias(side) for side in ("posted", "corrected")))
+    rows = ledger.join(sums, strip_text(ledger["tenant_id"]) == sums["of"], "left").withColumns({side: F.coalesce(side, none) for side in ("posted", "corrected")})
+    consumed = F.round(lenient_decimal(F.col("consumed"), "decimal(38,10)", drop="$,"), 2).cast(MONEY_TYPE)
+    return rows.select("ord", "tenant_id", "posted", "corrected", consumed.alias("consumed"), (F.col("posted") != F.col("corrected")).alias("changed"))
+
+
 def month_label(config: RunConfig) -> Column:
     return F.date_format(F.lit(config.run_date), MONTH_FORMAT)
 

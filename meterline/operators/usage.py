@@ -9,6 +9,8 @@ absorbed by partial aggregation and no window ever runs over raw rows.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -59,11 +61,11 @@ def _usage_columns(contract_raw: Column) -> list[Column]:
     ]
 
 
-def clean_usage_all(usage: DataFrame) -> DataFrame:
-    """Every usage row normalised, including rows without a tenant key (null)."""
+def clean_usage_all(usage: DataFrame, *more: Column) -> DataFrame:
+    """Every usage row normalised, including rows without a tenant key (null), with `more` columns of the raw row."""
     choice = choose_contract_column(usage).select("file_name", "contract_column")
     contract_raw = F.when(F.col("contract_column") == SFDC_REF, F.col(SFDC_REF)).otherwise(F.col(CONTRACT))
-    return usage.join(choice, "file_name").select("ord", "file_name", *_usage_columns(contract_raw))
+    return usage.join(choice, "file_name").select("ord", "file_name", *_usage_columns(contract_raw), *more)
 
 
 def clean_usage(usage: DataFrame) -> DataFrame:
@@ -91,14 +93,15 @@ def usage_rejects(usage: DataFrame) -> DataFrame:
                     F.lit("no_tenant_key").alias("reason")))
 
 
-def file_contract_aggregate(usage: DataFrame) -> DataFrame:
+def file_contract_aggregate(usage: DataFrame, *more: str) -> DataFrame:
     """First phase of the pre-aggregate: raw rows combined by their raw text.
 
     Groups by file and the raw tenant, name, SKU and both contract cells, so
     the only per-row work is parsing the meter; every key is derived later,
-    once per group instead of once per row.
+    once per group instead of once per row. `more` names columns to group by
+    besides, such as landed_at.
     """
-    return usage.groupBy("file_name", "tenant_id", "tenant_name", "sku_name", CONTRACT, SFDC_REF).agg(
+    return usage.groupBy(*more, "file_name", "tenant_id", "tenant_name", "sku_name", CONTRACT, SFDC_REF).agg(
         F.sum(lenient_decimal(F.col("meter"))).alias("meter"),
         F.min("ord").alias("first_ord"),
         F.count("*").alias("rows"),
@@ -130,6 +133,16 @@ def finish_preaggregate(fine: DataFrame, choice: DataFrame) -> DataFrame:
                  F.sum("rows").alias("rows")))
 
 
+def preaggregate_landings(landings: DataFrame, until: dt.datetime | None = None) -> DataFrame:
+    """The usage pre-aggregate of what had landed by `until` (default: everything).
+
+    `landings` is the first phase grouped by landed_at too, so usage can be
+    billed as of any moment without reading its rows again.
+    """
+    fine = landings if until is None else landings.where(F.col("landed_at") <= F.lit(until))
+    return finish_preaggregate(fine, file_choice_from_groups(fine))
+
+
 def usage_preaggregate(usage: DataFrame) -> DataFrame:
     """Sum of meter, first ord and row count per (tenant_id, tenant_name, sku_key, contract_key).
 

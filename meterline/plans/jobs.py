@@ -234,29 +234,73 @@ def apply_prepaid_run(spark: SparkSession, tables_dir: str, out_dir: str,
 
 
 # Ledgers -----------------------------------------------------------------
+# A ledger's versions are numbered in the order they were written, whatever run
+# dates they post. The highest number is the current ledger.
+def _versions(spark: SparkSession, root: str) -> DataFrame | None:
+    return _read_existing(spark, root, "ord long, version int, run_date date")
+
+
+def _write_version(ledger: DataFrame, root: str, run_date: dt.date) -> DataFrame:
+    """Write the next version of a ledger; return it read back."""
+    spark = ledger.sparkSession
+    known = _versions(spark, root)
+    last = known.agg(F.max("version")).first()[0] if known is not None else None
+    path = f"{root}/version={(last or 0) + 1}/run_date={run_date.isoformat()}"
+    _write(ledger, path)
+    return spark.read.parquet(path)
+
+
+def current_ledger(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
+    """The current version of `prepaid_ledger` or `commit_ledger` in ``out_dir``: it holds every posting made so far."""
+    versions = spark.read.parquet(f"{out_dir.rstrip('/')}/{name}")
+    return versions.where(F.col("version") == versions.agg(F.max("version")).first()[0]).drop("version", "run_date")
+
+
 def _posted(spark: SparkSession, root: str, run_date: dt.date) -> bool:
-    """Whether ``root`` holds the ledger version of a run date."""
-    versions = _read_existing(spark, root, "ord long, run_date date")
+    """Whether ``root`` holds a ledger version of a run date."""
+    versions = _versions(spark, root)
     return versions is not None and not versions.where(F.col("run_date") == F.lit(run_date)).isEmpty()
 
 
-def prepaid_ledger_update_run(spark: SparkSession, tables_dir: str, out_dir: str,
-                              config: RunConfig | None = None) -> DataFrame:
-    """Post the run's prepaid amounts to the prepaid ledger, once per run date.
+def post_prepaid(run: BillingRun, out_dir: str, correct: bool = False) -> DataFrame:
+    """Post a run's prepaid amounts and write the ledger's next version; return it.
 
     The postings of a run date are written before its ledger version. A run
     stopped in between posts again in place of the first attempt; once the
-    version exists, its postings stay. Each version is the original ledger plus
-    the postings of all run dates, so runs may be posted in any order.
+    version exists, its postings stay, unless they are to be corrected. Each
+    version is the original ledger plus the postings of all run dates, so runs
+    may be posted and corrected in any order.
     """
-    run = BillingRun.shared(spark, tables_dir, config)
-    out = out_dir.rstrip("/")
-    ledger, day = run.inputs.table("prepaid_ledger"), f"run_date={run.config.run_date_text}"
-    if not _posted(spark, f"{out}/prepaid_ledger", run.config.run_date):
-        _write(ledgers.prepaid_postings(ledger, run.prepaid_by_tenant, run.config).drop("run_date"), f"{out}/prepaid_postings/{day}")
+    ledger, out, date = run.inputs.table("prepaid_ledger"), out_dir.rstrip("/"), run.config.run_date
+    spark = ledger.sparkSession
+    if correct or not _posted(spark, f"{out}/prepaid_ledger", date):
+        _write(ledgers.prepaid_postings(ledger, run.prepaid_by_tenant, run.config).drop("run_date"), f"{out}/prepaid_postings/run_date={date.isoformat()}")
     postings = spark.read.schema(ledgers.PREPAID_POSTINGS).parquet(f"{out}/prepaid_postings")
-    _write(ledgers.apply_prepaid_postings(ledger, postings, run.config), f"{out}/prepaid_ledger/{day}")
-    return spark.read.parquet(f"{out}/prepaid_ledger/{day}").select("ord", "tenant_id", "consumed", "updated")
+    return _write_version(ledgers.apply_prepaid_postings(ledger, postings, run.config), f"{out}/prepaid_ledger", date)
+
+
+def prepaid_ledger_update_run(spark: SparkSession, tables_dir: str, out_dir: str,
+                              config: RunConfig | None = None) -> DataFrame:
+    """Post the run's prepaid amounts to the prepaid ledger, once per run date."""
+    return post_prepaid(BillingRun.shared(spark, tables_dir, config), out_dir).select("ord", "tenant_id", "consumed", "updated")
+
+
+def prepaid_ledger_correction_run(spark: SparkSession, tables_dir: str, out_dir: str,
+                                  config: RunConfig | None = None) -> DataFrame:
+    """Replace what the run date posted to the prepaid ledger by what all usage now gives.
+
+    Returns one row per ledger row: ord, tenant_id, posted (before), corrected,
+    consumed and changed. Where another tenant now owns an amount, the first
+    tenant's posting is taken back.
+    """
+    run, out = BillingRun.shared(spark, tables_dir, config), out_dir.rstrip("/")
+    day = f"run_date={run.config.run_date_text}"
+    before = _read_existing(spark, f"{out}/prepaid_postings/{day}", ledgers.PREPAID_POSTINGS)
+    before = spark.createDataFrame([], ledgers.PREPAID_POSTINGS) if before is None else before
+    _write(before.select("tenant_id", "amount"), f"{out}/corrected_postings/{day}")  # kept, as the postings are overwritten
+    ledger = post_prepaid(run, out, correct=True)
+    amounts = (spark.read.parquet(f"{out}/corrected_postings/{day}"), spark.read.parquet(f"{out}/prepaid_postings/{day}"))
+    return ledgers.posting_changes(ledger, *amounts)
 
 
 def commit_ledger_update_run(spark: SparkSession, tables_dir: str, out_dir: str,
@@ -267,30 +311,43 @@ def commit_ledger_update_run(spark: SparkSession, tables_dir: str, out_dir: str,
     whatever order they ran. Fails, writing nothing, when no ledger row has the
     run month's column.
     """
-    run = BillingRun.shared(spark, tables_dir, config)
-    out = out_dir.rstrip("/")
-    ledger, day = run.inputs.table("commit_ledger"), f"run_date={run.config.run_date_text}"
+    return post_commit(BillingRun.shared(spark, tables_dir, config), out_dir).select("ord", "contract_name", "tenant_id", "months", "updated")
+
+
+def post_commit(run: BillingRun, out_dir: str) -> DataFrame:
+    """Post a run's commit consumption and write the ledger's next version; return it."""
+    ledger, out, date = run.inputs.table("commit_ledger"), out_dir.rstrip("/"), run.config.run_date
+    spark = ledger.sparkSession
     if ledger.filter(ledgers.month_index(F.col("months"), ledgers.month_label(run.config)) > 0).isEmpty():
         raise ValueError(f"commit ledger has no column for the month of {run.config.run_date_text}")
-    _write(ledgers.commit_postings(run.commit_consumption, run.config).drop("run_date"), f"{out}/commit_postings/{day}")
+    _write(ledgers.commit_postings(run.commit_consumption, run.config).drop("run_date"), f"{out}/commit_postings/run_date={date.isoformat()}")
     postings = spark.read.schema(ledgers.COMMIT_POSTINGS).parquet(f"{out}/commit_postings")
-    _write(ledgers.apply_commit_postings(ledger, postings, run.config), f"{out}/commit_ledger/{day}")
-    return spark.read.parquet(f"{out}/commit_ledger/{day}").select("ord", "contract_name", "tenant_id", "months", "updated")
+    return _write_version(ledgers.apply_commit_postings(ledger, postings, run.config), f"{out}/commit_ledger", date)
 
 
 # Stored events -----------------------------------------------------------
 def event_deletion_run(spark: SparkSession, pages: DataFrame, out_dir: str, start_date: dt.date,
-                       dry_run: bool = False) -> DataFrame:
+                       dry_run: bool = False, receipts_path: str | None = None) -> DataFrame:
     """Retract stored events from ``start_date`` on, by idempotency key.
 
-    Writes the retraction requests and the keyless rejects; unless a dry run,
-    also the remaining events as a new version of the stored listing.
+    Writes the retraction requests, those of them still unanswered, and the
+    keyless rejects; unless a dry run, also the remaining events as a new
+    version of the stored listing. Keys whose receipts report success are kept
+    as tombstones in ``out_dir``: a later start never asks for them again, also
+    when it is given no receipts or a listing from before the deletion.
     """
     out = out_dir.rstrip("/")
     listed = events.flatten_event_pages(pages)
     retractions, rejects, remaining = events.retract_events(listed, start_date)
     _write(retractions, f"{out}/outbox/retraction")
     _write(rejects, f"{out}/rejects/retraction")
+    requests = spark.read.parquet(f"{out}/outbox/retraction")
+    answered = _answered(_read_receipts(spark, receipts_path), "retraction")
+    if answered is not None:
+        keys = answered.select(F.col("request_key").alias("idempotency_key"))
+        requests.select("idempotency_key").join(keys, "idempotency_key").write.mode("append").parquet(f"{out}/tombstones")
+    gone = _read_existing(spark, f"{out}/tombstones", "idempotency_key string")
+    _write(requests if gone is None else requests.join(gone, "idempotency_key", "left_anti"), f"{out}/outbox/retraction_pending")
     if not dry_run:
         _write(remaining, f"{out}/stored_events/after={start_date.isoformat()}")
     return spark.read.parquet(f"{out}/outbox/retraction")

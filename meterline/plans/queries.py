@@ -8,6 +8,7 @@ config to :class:`meterline.plans.billing_run.BillingRun` for other runs.
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,12 +24,13 @@ from meterline.operators import (
     price_book,
     publishing,
     rating,
+    reports,
     rosters,
     terms,
     usage,
     usage_stats,
 )
-from meterline.plans import jobs
+from meterline.plans import corrections, jobs
 from meterline.plans.billing_run import BillingRun
 from meterline.plans.storage import scratch_path
 from meterline.sources.tables import read_table
@@ -36,12 +38,22 @@ from meterline.sources.tables import read_table
 # Landings after this moment (UTC) arrived after the run's cutoff.
 LATE_CUTOFF = "2025-02-03T00:00:00Z"
 PREVIEW_ROWS = 20
+# Largest distance of a price from list price and discount that counts as rounding.
+PRICE_ALLOWANCE = 0.005
 
 
 def _run(spark: SparkSession, tables_dir: str, config: RunConfig | None = None) -> BillingRun:
     return BillingRun.shared(spark, tables_dir, config)
 
 
+def _written(spark: SparkSession, purpose: str, **tables: DataFrame) -> DataFrame:
+    """Write tables side by side in a new folder; return the first one read back."""
+    path = scratch_path(spark, purpose)
+    for name, table in tables.items():
+        table.write.parquet(f"{path}/{name}")
+    return spark.read.parquet(f"{path}/{next(iter(tables))}")
+
+
 # Price book -------------------------------------------------------------
 def tag_price_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tenant and contract name of each price-book member, from its file name."""
@@ -84,8 +96,8 @@ def formula_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Archives and members that were not loaded, with the reason."""
-    return audit.ingest_rejects(read_table(spark, tables_dir, "price_cells"))
+    """Archives and members that were not loaded, with the reason; written as the reject table."""
+    return _written(spark, "ingest-rejects", rejects=audit.ingest_rejects(read_table(spark, tables_dir, "price_cells")))
 
 
 def unmatched_skus(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -124,8 +136,10 @@ def choose_contract_column(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def clean_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Usage rows normalised to tenant, SKU and contract keys and a numeric meter."""
-    return _run(spark, tables_dir).clean_usage
+    """Usage rows normalised to tenant, SKU and contract keys and a numeric meter; rows without a tenant are written apart."""
+    r = _run(spark, tables_dir)
+    _written(spark, "usage-rejects", rejects=r.usage_rejects)
+    return r.clean_usage
 
 
 def usage_preaggregate(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -306,21 +320,22 @@ def attach_contract_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def contract_outbox(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Create requests for contracts that do not exist yet."""
+    """Create requests for contracts that do not exist yet, as written."""
     r = _run(spark, tables_dir)
-    return publishing.contract_outbox(r.contract_matches, r.config)
+    return _written(spark, "contract-outbox", requests=publishing.contract_outbox(r.contract_matches, r.config))
 
 
 def obligation_outbox(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One obligation request per pruned term with a contract id."""
+    """One obligation request per pruned term with a contract id, as written; the other terms are written as rejects."""
     r = _run(spark, tables_dir)
-    return publishing.obligation_requests(r.pruned_terms, r.contract_ids, r.config)[0]
+    requests, rejects = publishing.obligation_requests(r.pruned_terms, r.contract_ids, r.config)
+    return _written(spark, "obligation-outbox", requests=requests, rejects=rejects)
 
 
 def usage_event_outbox(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Non-prepaid billable usage as keyed usage events."""
+    """Non-prepaid billable usage as keyed usage events, as written."""
     r = _run(spark, tables_dir)
-    return publishing.usage_event_outbox(r.billable_detail, r.config)
+    return _written(spark, "usage-event-outbox", requests=publishing.usage_event_outbox(r.billable_detail, r.config))
 
 
 def invoice_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -334,8 +349,9 @@ def _settlements(r: BillingRun) -> tuple[DataFrame, DataFrame]:
 
 
 def prepaid_settlement(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One settlement event per prepaid term."""
-    return _settlements(_run(spark, tables_dir))[0].drop("request_key")
+    """One settlement event per prepaid term, as written; terms that cannot be settled are written as rejects."""
+    events_, rejects = _settlements(_run(spark, tables_dir))
+    return _written(spark, "prepaid-settlement", events=events_, rejects=rejects).drop("request_key")
 
 
 def settlement_vs_drawdown(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -369,15 +385,13 @@ def commit_consumption_per_contract(spark: SparkSession, tables_dir: str) -> Dat
 
 
 def merge_prepaid_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Prepaid ledger with the run's amounts added, as a new version."""
-    r = _run(spark, tables_dir)
-    return ledgers.merge_prepaid_ledger(r.inputs.table("prepaid_ledger"), r.prepaid_by_tenant, r.config)
+    """Prepaid ledger with the run's amounts added, as a new version; the postings are written beside it."""
+    return jobs.post_prepaid(_run(spark, tables_dir), scratch_path(spark, "prepaid-ledger"))
 
 
 def merge_commit_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Commit ledger with the run month's cells written."""
-    r = _run(spark, tables_dir)
-    return ledgers.merge_commit_ledger(r.inputs.table("commit_ledger"), r.commit_consumption, r.config)
+    """Commit ledger with the run month's cells written, as a new version."""
+    return jobs.post_commit(_run(spark, tables_dir), scratch_path(spark, "commit-ledger"))
 
 
 # Stored events ----------------------------------------------------------
@@ -386,11 +400,13 @@ def flatten_event_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return events.flatten_event_pages(read_table(spark, tables_dir, "event_pages"))
 
 
-def retract_events(spark: SparkSession, tables_dir: str, start_date: dt.date | None = None) -> DataFrame:
-    """Stored events from the start date on, to retract by idempotency key."""
-    start = start_date or RunConfig().run_date
-    listed = events.flatten_event_pages(read_table(spark, tables_dir, "event_pages"))
-    return events.retract_events(listed, start)[0]
+def retract_events(spark: SparkSession, tables_dir: str, start_date: dt.date | None = None, dry_run: bool = False) -> DataFrame:
+    """Stored events from the start date on, to retract by idempotency key.
+
+    Events without a key are written as rejects and, unless it is a dry run, the
+    remaining events as a new version of the listing.
+    """
+    return event_deletion_run(spark, tables_dir, start_date, dry_run)
 
 
 def stored_event_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -461,3 +477,79 @@ def event_deletion_run(spark: SparkSession, tables_dir: str, start_date: dt.date
     return jobs.event_deletion_run(spark, read_table(spark, tables_dir, "event_pages"),
                                    scratch_path(spark, "event-deletion"),
                                    start_date or RunConfig().run_date, dry_run)
+
+
+def late_usage_adjustment_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What usage that landed after the cutoff adds to the bill; adjustment events are written beside it."""
+    return corrections.late_usage_adjustment_run(spark, tables_dir, scratch_path(spark, "late-usage"), dt.datetime.fromisoformat(LATE_CUTOFF))
+
+
+def event_resync_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored events of the run date that differ from the run's; requests that correct them are written beside it."""
+    return corrections.event_resync_run(spark, tables_dir, scratch_path(spark, "event-resync"))
+
+
+# Reports ------------------------------------------------------------------
+def usage_row_charges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every usage row with its charge, or the reason why it costs nothing."""
+    r = _run(spark, tables_dir)
+    return reports.usage_row_charges(r.inputs.usage_readings, r.crosswalk, r.metered_usage, r.first_rates)
+
+
+def unbilled_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Usage that nobody is billed for, why, and what it would be worth."""
+    r = _run(spark, tables_dir)
+    return reports.unbilled_revenue(r.usage_preaggregate, r.crosswalk, r.metered_usage, r.formatted_terms)
+
+
+def rate_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SKUs that a customer's contracts price differently."""
+    r = _run(spark, tables_dir)
+    return reports.rate_conflicts(r.metered_usage, r.first_rates, r.classified_terms)
+
+
+def price_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Prices used that do not follow from list price and discount; those that cannot be checked are written apart."""
+    r = _run(spark, tables_dir)
+    wrong, unchecked = reports.price_audit(r.classified_terms, r.price_rows, r.metered_usage, PRICE_ALLOWANCE)
+    return _written(spark, "price-audit", wrong=wrong, unchecked=unchecked)
+
+
+def publish_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Usage events that do not have exactly one price."""
+    r = _run(spark, tables_dir)
+    return reports.publish_check(publishing.usage_event_outbox(r.billable_detail, r.config), r.pruned_terms)
+
+
+def duplicate_contracts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Contracts that exist twice on the platform, and which can go."""
+    totals = publishing.invoice_totals(read_table(spark, tables_dir, "invoice_records"))
+    return reports.duplicate_contracts(read_table(spark, tables_dir, "contract_records"), totals)
+
+
+def prepaid_balances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Remaining prepaid balance of each ledger row once this run is posted."""
+    r = _run(spark, tables_dir)
+    return reports.prepaid_balances(ledgers.merge_prepaid_ledger(r.inputs.table("prepaid_ledger"), r.prepaid_by_tenant, r.config))
+
+
+def commit_month_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each contract's consumption of this run beside the month before."""
+    r = _run(spark, tables_dir)
+    before = F.date_format(F.add_months(F.lit(r.config.run_date), -1), ledgers.MONTH_FORMAT)
+    return reports.commit_month_change(r.commit_consumption, r.inputs.table("commit_ledger"), before)
+
+
+def support_surcharge_from_roster(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Support surcharge that also charges roster customers without a price-book support term."""
+    return _run(spark, tables_dir, RunConfig(surcharge_from_roster=True)).support_surcharge.drop("contract_key")
+
+
+def prepaid_drawdown_once_per_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Prepaid drawdown on each customer's first prepaid term only; its settlements are written beside it."""
+    r = _run(spark, tables_dir)
+    once = dataclasses.replace(r.config, once_per_customer=True)
+    totals = publishing.invoice_totals(r.inputs.table("invoice_records"))
+    events_, rejects = publishing.prepaid_settlement(r.pruned_terms, r.contract_ids, totals, once)
+    drawdown = rating.first_term_per_customer(r.prepaid_drawdown).select(*(c for c in r.prepaid_drawdown.columns if c != "contract_key"))
+    return _written(spark, "prepaid-once", drawdown=drawdown, settlements=events_, rejects=rejects)

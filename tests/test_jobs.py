@@ -181,3 +181,31 @@ def test_command_line_runs_a_query_and_a_job(spark, tables, scratch):
           "--now", "2025-02-02T09:30:00"])
     row = spark.read.parquet(f"{scratch}/prepaid_ledger").collect()[0]
     assert (row.consumed, row.last_updated) == ("1226.88", "2025-02-02 09:30:00")
+
+
+def test_current_ledger_holds_a_month_posted_late(spark, tables, scratch):
+    march = dataclasses.replace(CONFIG, run_date=dt.date(2025, 3, 1))
+    once = {r.ord: r.consumed for r in jobs.prepaid_ledger_update_run(spark, tables, scratch, march).collect()}
+    late = {r.ord: r.consumed for r in jobs.prepaid_ledger_update_run(spark, tables, scratch, CONFIG).collect()}
+    assert {r.ord: r.consumed for r in jobs.current_ledger(spark, scratch, "prepaid_ledger").collect()} == late != once
+
+
+def test_correcting_a_posting_replaces_it(spark, tables, scratch):
+    posted = {r.ord: r.consumed for r in jobs.prepaid_ledger_update_run(spark, tables, scratch, CONFIG).collect()}
+    # A posting made up for the test: what an earlier run, with less usage, gave tenant 40, and one that another tenant now owns.
+    wrong = spark.createDataFrame([("40", Decimal("1.50"), "then"), ("52", Decimal("3.00"), "then")], "tenant_id string, amount decimal(20,2), posted_at string")
+    wrong.write.mode("overwrite").parquet(f"{scratch}/prepaid_postings/run_date={CONFIG.run_date_text}")
+    for changed in (True, False):
+        rows = jobs.prepaid_ledger_correction_run(spark, tables, scratch, CONFIG).collect()
+        assert any(r.changed for r in rows) == changed
+        assert {r.ord: r.consumed for r in rows} == {at: Decimal(text.replace("$", "").replace(",", "") or 0) for at, text in posted.items()}
+
+
+def test_retracted_events_are_not_asked_for_again(spark, tables, scratch):
+    pages = spark.createDataFrame([(1, dt.datetime(2025, 2, 2), '[{"idempotencyKey":"a","datetime":"2025-02-01"},{"idempotencyKey":"b","datetime":"2025-02-01"}]')],
+                                  "page_no long, fetched_at timestamp, body string")
+    start = dt.date(2025, 2, 1)
+    spark.createDataFrame([("retraction", "a", 200, ""), ("retraction", "b", 500, "")], "kind string, request_key string, status_code int, body string").write.parquet(f"{scratch}/receipts")
+    for receipts in (f"{scratch}/receipts", None):
+        assert jobs.event_deletion_run(spark, pages, f"{scratch}/out", start, receipts_path=receipts).count() == 2
+        assert [r.idempotency_key for r in spark.read.parquet(f"{scratch}/out/outbox/retraction_pending").collect()] == ["b"]
