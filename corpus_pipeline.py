@@ -12,21 +12,26 @@ from pyspark.sql import functions as F
 from meterline.llm.byte_pair import decode_ids, encode_texts
 from meterline.llm.mixing import mixed_documents
 from meterline.llm.near_text import near_duplicates
-from meterline.llm.toxicity import score_toxicity
+from meterline.llm.toxicity import without_toxic
 from meterline.plans.storage import scratch_path, write_and_read
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the toxicity models, learned from `labels`, do not reject. Rows without an id are judged alike."""
-    scores = score_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    rejected = scores.where("predicted = 1").select(F.col("doc_id").alias("rejected_id")).distinct()
-    return docs.join(rejected, F.col("doc_id").eqNullSafe(F.col("rejected_id")), "left_anti")
+    """Documents that the toxicity models, learned from `labels`, do not reject."""
+    return without_toxic(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each near-duplicate group, the one with the smallest id; rows without an id stay."""
-    dropped = near_duplicates(docs).where("doc_id is not null and not kept").select(F.col("doc_id").alias("dropped_id")).distinct()
-    return docs.join(dropped, F.col("doc_id") == F.col("dropped_id"), "left_anti").dropDuplicates()
+    """One document of each near-duplicate group, the one with the smallest id.
+
+    Rows are told apart by id and text together, so rows that lack an id, or
+    share one, are judged each by its own text. Rows equal in both are one.
+    """
+    rows = docs.select(F.xxhash64("doc_id", "text").alias("key"), F.struct("*").alias("row"))
+    groups = near_duplicates(rows.select(F.col("key").alias("doc_id"), F.col("row.text").alias("text"))).select(F.col("doc_id").alias("key"), "component_id").distinct()
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key"))["key"].alias("key")
+    kept = rows.select("key", "row.doc_id").join(groups, "key").groupBy("component_id").agg(first).select("key")
+    return rows.join(kept, "key").groupBy("key").agg(F.min("row").alias("row")).select("row.*")
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

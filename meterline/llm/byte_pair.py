@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from .vocabulary import PIECES, share_vocabulary, tokenizer
-from .words import groups, rolling_hashes, text_bytes
+from .words import groups, rolling_hashes, text_bytes, tidy
 
 #: Bytes that the rolling hash sees, and the mean distance of its cuts (a power of two).
 WINDOW = 24
@@ -113,7 +113,7 @@ def _encoder(file):
             for at, texts in groups(batch["text"]):
                 yield pa.record_batch([batch["doc_id"].slice(at, len(texts)), pa.array(_encode(texts, words, chunks), pa.binary())], names=["doc_id", "ids"])
 
-    return encode
+    return tidy(encode)
 
 
 def _encode(texts: pa.Array, words: _Words, chunks: _Chunks) -> list[bytes]:
@@ -141,7 +141,7 @@ def _decoder(file):
                 yield pa.record_batch([rows["doc_id"], rows["ids"], pa.array(model.decode_batch(ids, skip_special_tokens=False), pa.string())],
                                       names=["doc_id", "ids", "text"])
 
-    return decode
+    return tidy(decode)
 
 
 def document_tokens(spark: SparkSession, tables: str) -> DataFrame:

@@ -141,7 +141,8 @@ def mix_sources(docs: DataFrame, *, share: float = 1.5, most: int = 2, weights:
     slots = (spark.createDataFrame(runs, "source_no long, shard long, first long, count long")
              .repartition(min(shards, 1 + int(dealt.sum()) // TASK_SLOTS), "shard")
              .mapInArrow(_draw_blocks([p[3] for p in plan], seed), "source_no long, shard long, slot long, turn long, block long"))
-    return documents, slots.join(_blocks(documents, block_words), ["source_no", "block"]).drop("block")
+    # Spark sizes both sides by what they are made from, before they grow to the size of the corpus; neither may be broadcast.
+    return documents, slots.hint("merge").join(_blocks(documents, block_words).hint("merge"), ["source_no", "block"]).drop("block")
 
 
 def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -179,11 +180,13 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     text; all other columns stay.
     """
     documents, pieces = mix_sources(docs, **options)
-    taken = (pieces.groupBy("source_no", "place", "turn").agg(F.sort_array(F.collect_list(F.struct("first", "words"))).alias("taken_parts"))
-             .join(documents.where("size > 0"), ["source_no", "place"]).select(F.col("doc_id").alias("taken_id"), F.col("digest").alias("taken_digest"), "taken_parts"))
-    texts = docs.withColumn("taken_digest_of_text", F.xxhash64("text")).dropDuplicates(["doc_id", "taken_digest_of_text"])
-    rows = texts.join(taken, F.col("doc_id").eqNullSafe(F.col("taken_id")) & (F.col("taken_digest_of_text") == F.col("taken_digest")))
-    rows = rows.select(*docs.columns, "taken_parts")
+    longest = max(docs.columns, key=len)
+    own_digest, parts = f"{longest}_digest", f"{longest}_parts"  # names that no column of docs has
+    taken = (pieces.groupBy("source_no", "place", "turn").agg(F.sort_array(F.collect_list(F.struct("first", "words"))).alias(parts))
+             .join(documents.where("size > 0"), ["source_no", "place"]).select("doc_id", "digest", parts))
+    texts = docs.withColumn(own_digest, F.xxhash64("text")).dropDuplicates(["doc_id", own_digest])
+    rows = texts.alias("t").join(taken.alias("m"), F.col("t.doc_id").eqNullSafe(F.col("m.doc_id")) & (F.col(own_digest) == F.col("m.digest")))
+    rows = rows.select("t.*", parts).drop(own_digest)
     cut = rows.mapInArrow(_cut, T.StructType([*docs.schema.fields]))
     return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else cut
 
@@ -194,7 +197,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for begin, texts in groups(batch.column(at)):
             words, raw = find_words(texts), texts.to_pylist()
             ends = text_bytes(texts)[1]
-            for i, parts in enumerate(batch["taken_parts"].slice(begin, len(texts)).to_pylist()):
+            for i, parts in enumerate(batch.column(batch.num_columns - 1).slice(begin, len(texts)).to_pylist()):
                 found.append(_join_parts(raw[i].encode(), words.starts[words.first[i] : words.first[i + 1]] - ends[i], words.ends[words.first[i] : words.first[i + 1]] - ends[i], parts))
         columns = [pa.array(found, pa.string()) if i == at else column for i, column in enumerate(batch.columns[:-1])]
         yield pa.record_batch(columns, names=batch.schema.names[:-1])

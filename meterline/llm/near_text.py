@@ -29,7 +29,7 @@ from meterline.plans.storage import scratch_path, write_and_read
 
 from .links import UnionFind, components, whole_groups
 from .superminhash import shingle_sets, signatures
-from .words import find_words, groups, mix
+from .words import find_words, groups, mix, tidy
 
 #: Documents and shingles that a bucket may bring to one task; larger buckets are cut into parts.
 PART_DOCUMENTS = 1_000
@@ -92,7 +92,7 @@ def _sketcher(shingle_words: int, bands: int, band_slots: int):
                     pa.ListArray.from_arrays(pa.array(np.arange(0, keys.size + 1, bands, dtype=np.int32)), pa.array(keys.reshape(-1).view(np.int64))),
                 ], names=["doc_id", "n_shingles", "digest_a", "digest_b", "bands"])
 
-    return sketch
+    return tidy(sketch)
 
 
 def _total(values: np.ndarray, first: np.ndarray) -> pa.Array:
@@ -115,7 +115,7 @@ def _linker(shingle_words: int, percent: int):
             pairs = np.concatenate(found)
             yield pa.record_batch([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
 
-    return link
+    return tidy(link)
 
 
 def _forest(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> np.ndarray:

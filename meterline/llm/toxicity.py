@@ -3,9 +3,10 @@
 The models learn from a bounded sample of labelled documents; scoring reads
 every document. A word speaks for toxicity by how much likelier the toxic model
 finds it than the ordinary one, beyond a margin that ordinary words rarely
-pass. The sum over a text, over the root of its number of words, is turned into
-a score by a logistic curve fitted to labelled rows that the models have not
-counted.
+pass. The mean over a text's words, some neutral words added so that a single odd
+word does not settle a short text, is turned into a score by a logistic curve
+fitted to labelled rows that the models have not counted. Long texts are judged
+like short ones.
 """
 
 from __future__ import annotations
@@ -14,16 +15,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from .kneser_ney import WordModel, grams
-from .words import find_words, groups
+from .words import find_words, groups, tidy
 
 #: Labelled documents that the models learn from, of each label, and that fit the curve.
 SAMPLE_DOCUMENTS = 3_000
 #: Difference in log-likelihood up to which a word counts as ordinary.
 MARGIN = 3.0
+#: Neutral words added to each text.
+NEUTRAL_WORDS = 50
 #: Remembered words of a Python worker.
 CACHE_SLOTS = 1 << 20
 
@@ -44,6 +49,23 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, *, sample: int = SAMPLE_D
     share of toxic ones, or 0 if there are none.
     """
     docs = docs.select(F.col("doc_id"), F.col("text").cast("string").alias("text"))
+    shared, score = _fit(docs, labels, sample)
+    return (docs.mapInArrow(_weigher(shared, ["doc_id"]), f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, evidence double")
+            .select("doc_id", F.coalesce(fold("doc_id") == 0, F.lit(False)).alias("held_out"), score.alias("score"))
+            .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
+
+
+def without_toxic(docs: DataFrame, labels: DataFrame, *, sample: int = SAMPLE_DOCUMENTS) -> DataFrame:
+    """The rows of `docs`, all columns kept, that score_toxicity does not call toxic. Each row is judged by its own text alone."""
+    shared, score = _fit(docs.select("doc_id", F.col("text").cast("string").alias("text")), labels, sample)
+    names = [f"own{i}" for i in range(len(docs.columns))]
+    rows = docs.toDF(*names)
+    judged = rows.mapInArrow(_weigher(shared, names, names[docs.columns.index("text")]), T.StructType([*rows.schema.fields, T.StructField("evidence", T.DoubleType())]))
+    return judged.where(score < 0.5).drop("evidence").toDF(*docs.columns)
+
+
+def _fit(docs: DataFrame, labels: DataFrame, sample: int) -> tuple[Broadcast, Column]:
+    """Both models, and the score of a row as an expression over its `evidence`."""
     known = (labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
              .withColumn("fold", fold("doc_id")).where("fold != 0"))
 
@@ -52,20 +74,15 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, *, sample: int = SAMPLE_D
 
     counted, fitted = F.col("fold") > 1, F.col("fold") == 1
     learn = few(known.where(counted & (F.col("toxic") == 1))).union(few(known.where(counted & (F.col("toxic") == 0))))
-    model = _learn(docs.join(F.broadcast(learn), "doc_id"))
-    context = docs.sparkSession.sparkContext
-    shared = context.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast(_learn(docs.join(F.broadcast(learn), "doc_id")))
     fit = docs.join(F.broadcast(few(known.where(fitted))), "doc_id").select("doc_id", "text", "toxic")
     points = fit.mapInArrow(_weigher(shared, ["toxic"]), "toxic int, evidence double").toArrow()
     slope, level = _logistic(points["evidence"].to_numpy(), points["toxic"].to_numpy())
-    score = 1 / (1 + F.exp(-(F.lit(slope) * F.col("evidence") + F.lit(level))))
-    return (docs.mapInArrow(_weigher(shared, ["doc_id"]), f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, evidence double")
-            .select("doc_id", F.coalesce(fold("doc_id") == 0, F.lit(False)).alias("held_out"), score.alias("score"))
-            .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
+    return shared, 1 / (1 + F.exp(-(F.lit(slope) * F.col("evidence") + F.lit(level))))
 
 
 def _learn(labelled: DataFrame) -> WordModel:
-    counts = (labelled.select("text", "toxic").mapInArrow(_count_grams, "gram long, ordinary long, toxic long")
+    counts = (labelled.select("text", "toxic").mapInArrow(tidy(_count_grams), "gram long, ordinary long, toxic long")
               .groupBy("gram").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")).toArrow())
     return WordModel(counts["gram"].to_numpy(), np.stack([counts["ordinary"].to_numpy(), counts["toxic"].to_numpy()], axis=1))
 
@@ -100,17 +117,17 @@ class _Remembered:
         return found
 
 
-def _weigher(shared, kept: list[str]):
+def _weigher(shared, kept: list[str], text: str = "text"):
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         remembered = _Remembered(shared.value)
         for batch in batches:
-            for at, texts in groups(batch["text"]):
+            for at, texts in groups(batch[text]):
                 words = find_words(texts)
                 sums = np.concatenate(([0], np.cumsum(remembered.of(words), dtype=np.float64)))
-                evidence = (sums[words.first[1:]] - sums[words.first[:-1]]) / np.sqrt(np.maximum(words.counts, 1))
+                evidence = (sums[words.first[1:]] - sums[words.first[:-1]]) / (words.counts + NEUTRAL_WORDS)
                 yield pa.record_batch([*(batch[c].slice(at, len(texts)) for c in kept), pa.array(evidence)], names=[*kept, "evidence"])
 
-    return weigh
+    return tidy(weigh)
 
 
 def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:

@@ -69,9 +69,10 @@ def _unpack(body: bytes, headers: dict[str, str]) -> bytes:
 def _decode(body: bytes, content_type: str) -> str:
     named = _CHARSET.search(content_type.encode()) or _CHARSET.search(body[:2048])
     try:
-        return body.decode(named[1].decode() if named else "utf-8", "replace")
-    except LookupError:
-        return body.decode("utf-8", "replace")
+        text = body.decode(named[1].decode() if named else "utf-8", "replace")
+    except (LookupError, UnicodeError):  # no such charset, or one that holds no text
+        text = body.decode("utf-8", "replace")
+    return text.encode("utf-8", "replace").decode()  # some charsets give halves of characters
 
 
 def _digest(data: bytes) -> str:

@@ -6,14 +6,15 @@ rules look at single bytes below 0x80, so they hold for UTF-8 text as it is.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
 
 #: Texts are taken in groups of about this many bytes, which bounds the arrays built for them.
-GROUP_BYTES = 2_000_000
+GROUP_BYTES = 250_000
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
@@ -25,6 +26,21 @@ _BASE_INVERSE = pow(_BASE, -1, 2**64)
 _BYTE_CODES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
 
 
+Work = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
+
+def tidy(work: Work) -> Work:
+    """Give memory back when a task ends: Spark keeps its Python workers, and later stages run beside them."""
+    @wraps(work)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        try:
+            yield from work(batches)
+        finally:
+            pa.default_memory_pool().release_unused()
+
+    return run
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scatter 64-bit values so that every input bit reaches every output bit."""
     x = values.astype(np.uint64, copy=True)

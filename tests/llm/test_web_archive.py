@@ -43,3 +43,10 @@ def test_empty_and_damaged_bodies(spark):
     bodies = [_response(b"", "Content-Type: text/html"), _response(b"plain", "Content-Type: text/plain", "Content-Encoding: gzip"), _response(b"\x00\x01", "Content-Type: image/png")]
     texts = [r.text for r in derive_records(spark.createDataFrame([(b,) for b in bodies], "record binary")).where("type = 'conversion'").collect()]
     assert sorted(texts) == ["", "", "plain"]
+
+
+def test_charsets_that_hold_no_text(spark):
+    names = ["idna", "undefined", "utf-7", "unicode_escape", "hex", "no-such"]
+    records = [(_response(b"caf\\ud800 +2AA- x", f"Content-Type: text/plain; charset={name}"),) for name in names]
+    texts = [r.text for r in derive_records(spark.createDataFrame(records, "record binary")).where("type = 'conversion'").collect()]
+    assert len(texts) == len(names) and all(text.startswith("caf") and text.endswith("x") for text in texts)
