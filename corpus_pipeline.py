@@ -6,6 +6,9 @@ mixed to their target weights, and the mix is encoded as token ids.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,11 +19,31 @@ from meterline.llm.toxicity import without_toxic
 from meterline.plans.storage import scratch_path, write_and_read
 
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+#: Documents that a Python task takes at once. Texts are long: Spark's usual 10,000 rows are tens of MB, held on both sides.
+BATCH_ROWS = 1_000
+_BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def in_small_batches(stage: Stage) -> Stage:
+    """Lower the session's batch size, if it is larger, before a stage; it stays so, as the stage runs only when its result is written."""
+    @wraps(stage)
+    def run(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        if not 0 < int(spark.conf.get(_BATCH_SETTING)) <= BATCH_ROWS:
+            spark.conf.set(_BATCH_SETTING, BATCH_ROWS)
+        return stage(spark, docs, sf_dir)
+
+    return run
+
+
+@in_small_batches
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity models, learned from `labels`, do not reject."""
     return without_toxic(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
 
 
+@in_small_batches
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each near-duplicate group, the one with the smallest id.
 
@@ -34,11 +57,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return rows.join(kept, "key").groupBy("key").agg(F.min("row").alias("row")).select("row.*")
 
 
+@in_small_batches
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents as often, and as far, as the mix of their sources takes them."""
     return mixed_documents(docs)
 
 
+@in_small_batches
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document (little-endian, 32 bits each), their number, and the digest of the text they decode to."""
     decoded = decode_ids(encode_texts(docs.select("doc_id", "text")))
