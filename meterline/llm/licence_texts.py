@@ -1,9 +1,15 @@
-"""Wording of common licences and of the notices that name them.
+"""Wording of common licences, of their file headers and of the notices that name them.
 
-Each entry is (licence, text). Copyright lines are left out, as matching
-ignores them.
+LICENCE_TEXTS holds (licence, text). Long licences are kept whole, one file
+each, in the folder `wordings`; their terms also count without the preamble
+and appendix around them.
 """
 
+from __future__ import annotations
+
+import re
+from importlib.resources import files
+
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:
 
 The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.
@@ -14,24 +20,56 @@ _ISC = """Permission to use, copy, modify, and/or distribute this software for a
 
 THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."""
 
+_BSD_NAMES = """3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.
+
+"""
+
+_BSD_3 = f"""Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.
+
+{_BSD_NAMES}THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+
+_ZLIB = """This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable for any damages arising from the use of this software.
+
+Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely, subject to the following restrictions:
+
+1. The origin of this software must not be misrepresented; you must not claim that you wrote the original software. If you use this software in a product, an acknowledgment in the product documentation would be appreciated but is not required.
+
+2. Altered source versions must be plainly marked as such, and must not be misrepresented as being the original software.
+
+3. This notice may not be removed or altered from any source distribution."""
+
 _APACHE_HEADER = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License. You may obtain a copy of the License at
 
 http://www.apache.org/licenses/LICENSE-2.0
 
 Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language governing permissions and limitations under the License."""
 
+_MPL_HEADER = "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."
+
+#: Headers of the GNU licences: licence, what the work is called, licence's name, version.
+_GNU_HEADER = ("This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} General Public License "
+               "as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version.")
+_GNU = [("GPL-2.0", "", "2"), ("GPL-3.0", "", "3"), ("LGPL-2.1", "Lesser", "2.1"), ("LGPL-3.0", "Lesser", "3"), ("AGPL-3.0", "Affero", "3")]
+
 #: Names by which notices cite a licence.
 NAMES = {
     "MIT": ["the MIT License"],
     "ISC": ["the ISC License"],
+    "Zlib": ["the zlib License"],
     "BSD-2-Clause": ["the BSD 2-Clause License", "the Simplified BSD License"],
     "BSD-3-Clause": ["the BSD 3-Clause License", "the New BSD License"],
     "Apache-2.0": ["the Apache License, Version 2.0", "the Apache License 2.0"],
     "GPL-2.0": ["the GNU General Public License, version 2", "GPLv2"],
     "GPL-3.0": ["the GNU General Public License, version 3", "GPLv3"],
+    "LGPL-2.1": ["the GNU Lesser General Public License, version 2.1", "LGPLv2.1"],
     "LGPL-3.0": ["the GNU Lesser General Public License, version 3", "LGPLv3"],
     "AGPL-3.0": ["the GNU Affero General Public License, version 3", "AGPLv3"],
     "MPL-2.0": ["the Mozilla Public License, version 2.0", "the Mozilla Public License 2.0"],
+    "CC0-1.0": ["CC0 1.0"],
     "CC-BY-4.0": ["CC BY 4.0", "the Creative Commons Attribution 4.0 International License"],
     "CC-BY-SA-4.0": ["CC BY-SA 4.0", "the Creative Commons Attribution-ShareAlike 4.0 International License"],
     "CC-BY-NC-4.0": ["CC BY-NC 4.0", "the Creative Commons Attribution-NonCommercial 4.0 International License"],
@@ -42,5 +80,25 @@ NAMES = {
 NOTICES = ["Licensed under {}.", "Released under {}.", "Distributed under {}.", "This work is licensed under {}.", "This software is licensed under {}.",
            "This project is licensed under {}."]
 
-LICENCE_TEXTS = [("MIT", _MIT), ("ISC", _ISC), ("Apache-2.0", _APACHE_HEADER),
+
+def _long_texts() -> list[tuple[str, str]]:
+    """Each file of `wordings` whole and, where the terms end with a marked line, the terms alone."""
+    found = []
+    for file in sorted(files(__package__).joinpath("wordings").iterdir(), key=lambda f: f.name):
+        licence, text = file.name.removesuffix(".txt"), file.read_text(encoding="utf-8")
+        found.append((licence, text))
+        if terms := re.search(r"TERMS AND CONDITIONS.*(?=END OF TERMS AND CONDITIONS)", text, re.DOTALL):
+            found.append((licence, terms[0]))
+    return found
+
+
+def _short_texts() -> list[tuple[str, str]]:
+    """Short licences, with and without numbers before their conditions."""
+    texts = [("MIT", _MIT), ("ISC", _ISC), ("BSD-3-Clause", _BSD_3), ("BSD-2-Clause", _BSD_3.replace(_BSD_NAMES, "")), ("Zlib", _ZLIB)]
+    return texts + [(licence, bare) for licence, text in texts if (bare := re.sub(r"(?m)^\d\. ", "", text)) != text]
+
+
+LICENCE_TEXTS = [*_short_texts(), *_long_texts(), ("Apache-2.0", _APACHE_HEADER), ("MPL-2.0", _MPL_HEADER),
+                 *((licence, _GNU_HEADER.format(work, name, version)) for licence, name, version in _GNU for work in ("program", "library", "file")),
+                 *((licence, f"SPDX-License-Identifier: {licence}") for licence in NAMES),
                  *((licence, notice.format(name)) for licence, names in NAMES.items() for name in names for notice in NOTICES)]

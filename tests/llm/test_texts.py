@@ -95,7 +95,7 @@ def test_licences_match_whole_wordings_only(spark):
     known = spark.createDataFrame([("L1", "You may use this licence, freely.")], "licence string, text string")
     texts = ["Copyright 2020 A\nYOU may use this LICENSE freely", "intro\n\nyou may use this license -- freely!\n\nend", "you may not use this license freely", None, ""]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    assert {(r.doc_id, r.scope) for r in find_licences(docs, known).collect()} == {(0, "text"), (1, "paragraph")}
+    assert {(r.doc_id, r.scope) for r in find_licences(docs, known).collect()} == {(0, "text"), (1, "passage")}
 
 
 def test_toxicity_on_held_out_documents(spark, sf001):
