@@ -8,6 +8,10 @@ entries; the entries of those cells are ranked anew by their original vectors.
 Entries are parted by their first centroid, and a centroid with many entries is
 split further. A task holds one such part and streams a block of queries past
 it, keeping each query's nearest.
+
+Of equal vectors only the `top` + 1 smallest ids become entries: no other can
+be among a query's nearest, as ties go to the smaller id. So a vector that is
+very common neither fills the share that a query visits nor the task it is in.
 """
 
 from __future__ import annotations
@@ -79,7 +83,8 @@ def nearest_neighbours(queries: DataFrame, vectors: DataFrame, *, top: int = 20,
     makes the search exact.
     """
     spark, path = vectors.sparkSession, scratch_path(vectors.sparkSession, "multi-index")
-    entries = write_and_read(sound_vectors(vectors), f"{path}/entries")
+    copy = F.row_number().over(Window.partitionBy("vector").orderBy("vec_id"))
+    entries = write_and_read(sound_vectors(vectors).withColumn("copy", copy).where(F.col("copy") <= top + 1).drop("copy"), f"{path}/entries")
     total = entries.count()
     picked = F.pmod(F.xxhash64("vec_id"), F.lit(1 << 30)) < int(min(1.0, SAMPLE_VECTORS / max(total, 1)) * (1 << 30))
     sample = entries.where(picked).select("vector").toArrow()["vector"] if total else pa.array([], pa.list_(pa.float64()))
@@ -161,22 +166,14 @@ def _ranker(top: int):
 
 
 class _Part:
-    """Entries of one part, ordered by cell.
-
-    Of equal vectors only the `top` + 1 smallest ids are held: no other can be
-    among a query's nearest, as ties go to the smaller id.
-    """
+    """Entries of one part, ordered by cell."""
 
     def __init__(self, rows: pa.Table, top: int) -> None:
         ids, x, cells = rows["vec_id"].to_numpy(), matrix(rows["vector"]), rows["bits"].to_numpy()
-        same = np.unique(x, axis=0, return_inverse=True)[1].reshape(-1)
-        order = np.lexsort((ids, same))
-        first = np.searchsorted(same[order], same[order])
-        kept = order[np.arange(len(order)) - first <= top]
-        kept = kept[np.argsort(cells[kept], kind="stable")]
-        self.ids, self.x, self.top = ids[kept], x[kept], top
-        self.cells, self.starts = np.unique(cells[kept], return_index=True)
-        self.ends = np.append(self.starts[1:], len(kept))
+        order = np.argsort(cells, kind="stable")
+        self.ids, self.x, self.top = ids[order], x[order], top
+        self.cells, self.starts = np.unique(cells[order], return_index=True)
+        self.ends = np.append(self.starts[1:], len(order))
 
     def nearest(self, queries: pa.RecordBatch) -> pa.RecordBatch:
         ids, q, bits = queries["vec_id"].to_numpy(), matrix(queries["vector"]), queries["bits"].to_numpy()

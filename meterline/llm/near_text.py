@@ -8,7 +8,9 @@
    are looked at once.
 4. Each bucket's texts meet in one task, which compares the full shingle sets
    and returns the links as a spanning forest, never as pairs. A bucket too
-   large for one task is cut into parts, and every two parts meet in a task.
+   large for one task is cut into parts, which share two documents. Whatever is
+   not yet linked to the bucket's largest group then meets every other part, so
+   the work grows with the size of a group of near copies, not with its square.
 5. Linked classes are grouped across the cluster.
 
 Sixteen bands of four slots bring a pair of similarity 0.8 together in all but
@@ -22,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.plans.storage import scratch_path, write_and_read
@@ -56,25 +58,57 @@ def near_duplicates(docs: DataFrame, *, shingle_words: int = 5, percent: int = 8
     classes = write_and_read(known.groupBy(*same_set).agg(F.min("doc_id").alias("class_id")), f"{path}/classes")
     buckets = (known.join(classes, same_set).where("doc_id = class_id")
                .select("doc_id", "n_shingles", F.explode("bands").alias("bucket")).distinct())
-    links = _meet(buckets, docs, f"{path}/buckets").mapInArrow(_linker(shingle_words, percent), "a long, b long")
+    links = _links(buckets, docs, path, _linker(shingle_words, percent))
     grouped = components(links, "a", "b")
     return (sketches.join(classes, same_set, "left").join(grouped, F.col("class_id") == F.col("node"), "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "class_id", "doc_id").alias("component_id"))
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False))))
 
 
-def _meet(buckets: DataFrame, docs: DataFrame, path: str) -> DataFrame:
-    """Bring the texts of each bucket together: rows (meeting, doc_id, text), sorted by meeting."""
+def _links(buckets: DataFrame, docs: DataFrame, path: str, compare) -> DataFrame:
+    """Links among the documents of each bucket, enough to connect all that belong together."""
     members = [F.count("*"), F.min("doc_id"), F.max("doc_id"), F.bit_xor(F.xxhash64("doc_id")), F.bit_xor(F.xxhash64("doc_id", F.lit(1)))]
-    parts = F.ceil(F.greatest(F.col("m0") / PART_DOCUMENTS, F.col("weight") / PART_SHINGLES)).cast("int")
     chosen = (buckets.groupBy("bucket").agg(*(m.alias(f"m{i}") for i, m in enumerate(members)), F.sum("n_shingles").alias("weight"))
               .where("m0 > 1").groupBy(*(f"m{i}" for i in range(len(members)))).agg(F.min("bucket").alias("bucket"), F.min("weight").alias("weight"))
-              .select("bucket", F.least(parts, F.col("m0")).cast("int").alias("parts")))
-    chosen = write_and_read(chosen, path)
-    own = F.pmod(F.xxhash64("doc_id", "bucket"), F.col("parts")).cast("int")
-    meetings = (buckets.join(chosen, "bucket").select("doc_id", "bucket", own.alias("own"), F.explode(F.expr("sequence(0, parts - 1)")).alias("other"))
-                .select("doc_id", F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")).alias("meeting")))
-    return meetings.join(docs, "doc_id").select("meeting", "doc_id", "text").repartition("meeting").sortWithinPartitions("meeting")
+              .select("bucket", F.least(_parts("m0", "weight"), F.col("m0")).cast("int").alias("parts"), F.array("m1", "m2").alias("shared")))
+    chosen = write_and_read(chosen, f"{path}/buckets")
+    placed = buckets.join(chosen.select("bucket", "parts"), "bucket").withColumn("part", _dealt("parts"))
+    every_part = F.explode(F.expr("sequence(0, parts - 1)")).alias("part")
+    shared = chosen.where("parts > 1").select("bucket", "parts", F.explode("shared").alias("doc_id")).select("doc_id", "bucket", every_part)
+    within = placed.select("doc_id", "bucket", "part").union(shared).select("doc_id", F.xxhash64("bucket", "part").alias("meeting"), F.lit(True).alias("apart"))
+    links = write_and_read(_meet(within, docs).mapInArrow(compare, "a long, b long"), f"{path}/within-parts")
+    if chosen.where("parts > 1").isEmpty():
+        return links
+
+    # Parts of a large bucket are mostly one group by now. Only documents outside it still have to meet the other parts.
+    group = F.coalesce("component", "doc_id").alias("group")
+    grouped = write_and_read(placed.where("parts > 1").join(components(links, "a", "b"), F.col("doc_id") == F.col("node"), "left")
+                             .select("doc_id", "bucket", "n_shingles", "parts", "part", group), f"{path}/large-buckets")
+    sizes = grouped.groupBy("bucket", "group").agg(F.count("*").alias("size"), F.sum("n_shingles").alias("weight"))
+    main = (sizes.groupBy("bucket").agg(F.max(F.struct("size", "weight", "group")).alias("main"), F.sum("size").alias("size"), F.sum("weight").alias("weight"))
+            .select("bucket", F.col("main.group").alias("main"), (F.col("size") - F.col("main.size")).alias("others"), (F.col("weight") - F.col("main.weight")).alias("rest"))
+            .where("others > 0").select("bucket", "main", _parts("others", "rest").alias("sides")))
+    known = grouped.join(main, "bucket")
+    every_side = F.explode(F.expr("sequence(0, sides - 1)")).alias("side")
+    outside = known.where(F.col("group") != F.col("main")).withColumn("side", _dealt("sides"))
+    across = (known.select("doc_id", "bucket", "part", every_side, F.lit(False).alias("apart"))
+              .union(outside.select("doc_id", "bucket", every_part, "side", F.lit(True)))
+              .select("doc_id", F.xxhash64("bucket", "part", "side").alias("meeting"), "apart"))
+    return links.union(_meet(across, docs).mapInArrow(compare, "a long, b long"))
+
+
+def _parts(documents: str, shingles: str) -> Column:
+    """Parts into which so many documents and shingles are cut."""
+    return F.ceil(F.greatest(F.col(documents) / PART_DOCUMENTS, F.col(shingles) / PART_SHINGLES)).cast("int")
+
+
+def _dealt(parts: str) -> Column:
+    return F.pmod(F.xxhash64("doc_id", "bucket"), F.col(parts)).cast("int")
+
+
+def _meet(meetings: DataFrame, docs: DataFrame) -> DataFrame:
+    """Bring the texts of each meeting together, those to be compared with all others (`apart`) last."""
+    return meetings.join(docs, "doc_id").select("meeting", "doc_id", "text", "apart").repartition("meeting").sortWithinPartitions("meeting", "apart")
 
 
 def _sketcher(shingle_words: int, bands: int, band_slots: int):
@@ -109,17 +143,20 @@ def _linker(shingle_words: int, percent: int):
             for _, texts in groups(table["text"].chunk(0)):
                 shingles, first = shingle_sets(find_words(texts), shingle_words)
                 sets += [shingles[a:b] for a, b in zip(first[:-1], first[1:], strict=True)]
-            meeting, ids = table["meeting"].to_numpy(), table["doc_id"].to_numpy()
+            meeting, ids, apart = (table[c].to_numpy() for c in ("meeting", "doc_id", "apart"))
             edges = np.flatnonzero(np.concatenate(([True], meeting[1:] != meeting[:-1], [True])))
-            found = [_forest(ids[a:b], sets[a:b], percent) for a, b in zip(edges[:-1], edges[1:], strict=True)]
+            found = [_forest(ids[a:b], sets[a:b], int(np.count_nonzero(~apart[a:b])), percent) for a, b in zip(edges[:-1], edges[1:], strict=True)]
             pairs = np.concatenate(found)
             yield pa.record_batch([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
 
     return tidy(link)
 
 
-def _forest(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """Links (member, smallest position of its group) among documents that meet, from exact set sizes."""
+def _forest(ids: np.ndarray, sets: list[np.ndarray], first: int, percent: int) -> np.ndarray:
+    """Links (member, smallest position of its group) among documents that meet, from exact set sizes.
+
+    Documents from position `first` on are compared with all before them.
+    """
     sizes = np.array([len(s) for s in sets])
     union = UnionFind(len(sets))
     if len(sets) == 2:
@@ -127,7 +164,7 @@ def _forest(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> np.ndarray
         if 100 * both >= percent * (sizes.sum() - both):
             union.join(0, 1)
     else:
-        for one, others, both in _overlaps(sets, sizes):
+        for one, others, both in _overlaps(sets, sizes, first):
             for other in others[100 * both >= percent * (sizes[one] + sizes[others] - both)].tolist():
                 union.join(one, other)
     roots = union.roots()
@@ -135,8 +172,8 @@ def _forest(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> np.ndarray
     return np.stack([ids[moved], ids[roots[moved]]], axis=1)
 
 
-def _overlaps(sets: list[np.ndarray], sizes: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each set, the earlier sets it shares shingles with and how many."""
+def _overlaps(sets: list[np.ndarray], sizes: np.ndarray, first: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each set from position `first` on, the earlier sets it shares shingles with and how many."""
     owner = np.repeat(np.arange(len(sets)), sizes)
     shingles = np.concatenate(sets)
     order = np.argsort(shingles, kind="stable")  # owners stay in order within a shingle
@@ -148,7 +185,7 @@ def _overlaps(sets: list[np.ndarray], sizes: np.ndarray) -> Iterator[tuple[int,
     place = np.empty(len(order), dtype=np.int64)
     place[order] = np.arange(len(order))
     at = np.concatenate(([0], np.cumsum(sizes)))
-    for one in range(1, len(sets)):
+    for one in range(max(first, 1), len(sets)):
         starts, ends = run[at[one] : at[one + 1]], place[at[one] : at[one + 1]]
         starts, lengths = starts[ends > starts], (ends - starts)[ends > starts]
         if len(starts):

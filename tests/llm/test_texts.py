@@ -9,6 +9,7 @@ import struct
 import pytest
 from pyspark.sql import functions as F
 
+from meterline.llm import near_text
 from meterline.llm.byte_pair import decode_ids, encode_texts
 from meterline.llm.chat import format_conversations, parse_turns
 from meterline.llm.licences import find_licences
@@ -37,11 +38,13 @@ def docs(spark):
     return spark.createDataFrame([*rows, rows[3]], SCHEMA).cache()
 
 
-def test_near_duplicates_equal_all_pairs(docs):
+@pytest.mark.parametrize(("shingle_words", "part"), [(5, 1_000), (4, 1_000), (4, 2)])
+def test_near_duplicates_equal_all_pairs(docs, monkeypatch, shingle_words, part):
+    monkeypatch.setattr(near_text, "PART_DOCUMENTS", part)
     sets = {}
     for row in docs.collect():
         words = re.findall(r"[^\x20\x09-\x0D]+", (row.text or "").lower())
-        sets[row.doc_id] = {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
+        sets[row.doc_id] = {tuple(words[i : i + shingle_words]) for i in range(max(1, len(words) - shingle_words + 1))} if words else set()
     label = {i: i for i in sets}
     for _ in sets:
         before = dict(label)
@@ -49,11 +52,27 @@ def test_near_duplicates_equal_all_pairs(docs):
             label[a] = min(label[b] for b in sets if a == b or sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]))
         if label == before:
             break
-    got = near_duplicates(docs).collect()
+    got = near_duplicates(docs, shingle_words=shingle_words).collect()
     assert len(got) == docs.count() and len(set(label.values())) < len(label)
     assert {(r.doc_id, r.n_shingles, r.component_id, r.kept) for r in got} == {(i, len(s), label[i], label[i] == i) for i, s in sets.items()}
 
 
+def test_a_large_group_of_near_copies_is_grouped_in_parts(spark, monkeypatch):
+    """Chains whose ends are unlike, groups that share a bucket without links, and their copies, against the result in one part."""
+    draws, rows = random.Random(8), []
+    for chain in range(3):
+        words = [f"c{chain}w{i}" for i in range(120)]
+        for step in range(60):
+            words[draws.randrange(120)] = f"new{step % 7}"
+            rows.append((len(rows), " ".join(words)))
+    docs = spark.createDataFrame(draws.sample(rows, len(rows)), "doc_id long, text string")
+    whole = sorted(near_duplicates(docs, bands=32, band_slots=1).collect())
+    for part in (4, 25):
+        monkeypatch.setattr(near_text, "PART_DOCUMENTS", part)
+        assert sorted(near_duplicates(docs, bands=32, band_slots=1).collect()) == whole
+    assert 3 <= len({r.component_id for r in whole}) < 150
+
+
 def test_tokens_equal_the_library(docs):
     from tokenizers import Tokenizer
 

@@ -76,6 +76,14 @@ def test_search_of_part_of_the_entries_finds_most_neighbours(spark, sf001):
     assert len(found & exact) >= 0.9 * len(exact)
 
 
+def test_a_very_common_vector_hides_no_neighbours(spark, sf001):
+    vectors = spark.read.parquet(f"{sf001}/embeddings.parquet").select("vec_id", "embedding")
+    copies = vectors.where("vec_id = 7").selectExpr("explode(sequence(1000001L, 1002000L)) AS vec_id", "embedding")
+    table, queries = vectors.union(copies), vectors.where("vec_id % 20 = 0")
+    found, exact = ({(r.query_id, r.vec_id) for r in nearest_neighbours(queries, table, share=share).collect()} for share in (0.6, 1.0))
+    assert len(found & exact) >= 0.9 * len(exact)
+
+
 def test_few_or_no_vectors(spark):
     few = spark.createDataFrame([(1, [1.0, 0.0], 1, ""), (2, [0.5, 0.5], 1, "")], SCHEMA)
     assert [(r.query_id, r.vec_id) for r in nearest_neighbours(few, few).orderBy("query_id").collect()] == [(1, 2), (2, 1)]
