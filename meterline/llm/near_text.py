@@ -82,7 +82,8 @@ def _links(buckets: DataFrame, docs: DataFrame, path: str, compare) -> DataFrame
 
     # Parts of a large bucket are mostly one group by now. Only documents outside it still have to meet the other parts.
     group = F.coalesce("component", "doc_id").alias("group")
-    grouped = write_and_read(placed.where("parts > 1").join(components(links, "a", "b"), F.col("doc_id") == F.col("node"), "left")
+    stars = components(links, "a", "b")
+    grouped = write_and_read(placed.where("parts > 1").join(stars, F.col("doc_id") == F.col("node"), "left")
                              .select("doc_id", "bucket", "n_shingles", "parts", "part", group), f"{path}/large-buckets")
     sizes = grouped.groupBy("bucket", "group").agg(F.count("*").alias("size"), F.sum("n_shingles").alias("weight"))
     main = (sizes.groupBy("bucket").agg(F.max(F.struct("size", "weight", "group")).alias("main"), F.sum("size").alias("size"), F.sum("weight").alias("weight"))
@@ -94,7 +95,7 @@ def _links(buckets: DataFrame, docs: DataFrame, path: str, compare) -> DataFrame
     across = (known.select("doc_id", "bucket", "part", every_side, F.lit(False).alias("apart"))
               .union(outside.select("doc_id", "bucket", every_part, "side", F.lit(True)))
               .select("doc_id", F.xxhash64("bucket", "part", "side").alias("meeting"), "apart"))
-    return links.union(_meet(across, docs).mapInArrow(compare, "a long, b long"))
+    return stars.union(_meet(across, docs).mapInArrow(compare, "a long, b long")).toDF("a", "b")
 
 
 def _parts(documents: str, shingles: str) -> Column:
