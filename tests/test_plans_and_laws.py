@@ -25,6 +25,13 @@ def test_preaggregate_reads_rows_once_and_choice_columns_only(spark, sf001):
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
+def test_usage_is_combined_by_key_before_its_only_shuffle(spark, sf001):
+    raw = spark.read.parquet(f"{sf001}/usage_readings.parquet")
+    plan = _plan(usage.usage_preaggregate(raw))
+    assert plan.count("Exchange hashpartitioning(") == 2  # one is that of the files' contract columns
+    assert "SortMergeJoin" not in plan
+
+
 def test_billing_plans_have_no_python_or_cross_joins(spark, sf001):
     run = BillingRun.from_dir(spark, sf001, materialize=False)
     for df in [run.usage_rollup, run.terms_with_usage, run.metered_usage]:
