@@ -10,7 +10,7 @@ from meterline.functions.numbers import AMOUNT_TYPE, METER_TYPE, MONEY_TYPE, RAT
 from meterline.operators.ledgers import month_index
 from meterline.operators.rating import _rate_join
 from meterline.operators.terms import PREPAID_NAME, SUPPORT_NAME, coerce_terms, read_amount, term_order
-from meterline.operators.usage import clean_usage_all
+from meterline.operators.usage import PREAGG_KEYS, clean_usage_all
 
 GROUP = ("customer_id", "sku_key", "contract_key", "tenant_name")
 
@@ -28,19 +28,23 @@ def _same_group(rows: str, groups: str) -> Column:
 
 
 # Usage --------------------------------------------------------------------
-def usage_row_charges(usage: DataFrame, crosswalk: DataFrame, metered: DataFrame, rates: DataFrame) -> DataFrame:
+def usage_row_charges(usage: DataFrame, preaggregate: DataFrame, crosswalk: DataFrame, metered: DataFrame, rates: DataFrame) -> DataFrame:
     """Each usage row with its customer, invoice, rate and amount, or why it costs nothing.
 
     outcome is the first that applies: `no_tenant`, `unclaimed`, `no_term`,
-    `no_meter` (counted as 0) and `billed`.
+    `no_meter` (counted as 0) and `billed`. Customers and prices are found once
+    per group of the pre-aggregate, so the rows themselves are joined only once.
     """
     readable = decimal_or_null(F.translate("meter", ",", ""), METER_TYPE).isNotNull().alias("readable")
-    rows = clean_usage_all(usage, readable).join(crosswalk.select("tenant_id", "customer_id"), "tenant_id", "left")
     priced = _rate_join(metered, rates).select(*GROUP, "event_type_name", "invoice", F.col("rate").cast(RATE_TYPE).alias("rate"))
-    joined = rows.alias("r").join(priced.alias("g"), _same_group("r", "g"), "left")
-    outcome = (F.when(F.col("r.tenant_id").isNull(), "no_tenant").when(F.col("r.customer_id").isNull(), "unclaimed")
-               .when(F.col("g.customer_id").isNull(), "no_term").when(~F.col("readable"), "no_meter").otherwise("billed"))
-    return joined.select("ord", outcome.alias("outcome"), "r.tenant_id", "r.customer_id", "event_type_name", "invoice", "rate",
+    claimed = preaggregate.select(*PREAGG_KEYS).join(crosswalk.select("tenant_id", "customer_id"), "tenant_id")
+    charges = claimed.alias("r").join(priced.alias("g"), _same_group("r", "g"), "left").select(
+        *(F.col(f"r.{c}") for c in (*PREAGG_KEYS, "customer_id")), F.col("g.customer_id").isNotNull().alias("has_term"), "event_type_name", "invoice", "rate")
+    same = [F.col(f"r.{c}") == F.col(f"c.{c}") for c in ("tenant_id", "contract_key")] + [F.col(f"r.{c}").eqNullSafe(F.col(f"c.{c}")) for c in ("tenant_name", "sku_key")]
+    joined = clean_usage_all(usage, readable).alias("r").join(charges.alias("c"), same, "left")
+    outcome = (F.when(F.col("r.tenant_id").isNull(), "no_tenant").when(F.col("customer_id").isNull(), "unclaimed")
+               .when(~F.col("has_term"), "no_term").when(~F.col("readable"), "no_meter").otherwise("billed"))
+    return joined.select("ord", outcome.alias("outcome"), "r.tenant_id", "customer_id", "event_type_name", "invoice", "rate",
                          F.coalesce(F.col("meter") * F.col("rate"), F.lit(0)).cast(AMOUNT_TYPE).alias("amount"))
 
 

@@ -493,7 +493,7 @@ def event_resync_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 def usage_row_charges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every usage row with its charge, or the reason why it costs nothing."""
     r = _run(spark, tables_dir)
-    return reports.usage_row_charges(r.inputs.usage_readings, r.crosswalk, r.metered_usage, r.first_rates)
+    return reports.usage_row_charges(r.inputs.usage_readings, r.usage_preaggregate, r.crosswalk, r.metered_usage, r.first_rates)
 
 
 def unbilled_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
