@@ -105,6 +105,21 @@ def test_usage_files_by_header_and_refusals(spark, scratch):
         ("usage/bad.csv", "Tenant Name, SKU Name, Contract, SFDC#")]
 
 
+def test_usage_lines_are_not_shuffled_and_workbooks_are_decoded_once(spark, scratch):
+    folder, header = f"{scratch}/{landing_folder(0)}", ["Tenant ID", "Tenant Name", "SKU Name", "Meter", "Contract"]
+    _write_csv(f"{folder}/a.csv", header, [["1", "x", "s", "2", "c"]])
+    with open(f"{folder}/b.xlsx", "wb") as f:
+        f.write(_xlsx_with_shared_strings([header, ["1", "x", "s", "3", "c"]]))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if every file were large
+    try:
+        rows, _ = read_usage_files(spark, scratch)
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        assert sorted(r.meter for r in rows.collect()) == ["2", "3"]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" not in plan and "MapInPandas" not in plan
+
+
 def test_snapshots_ignore_decoys(spark, scratch):
     # Customer-list documents made up for the test, with three decoys.
     os.makedirs(scratch, exist_ok=True)
