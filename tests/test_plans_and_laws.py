@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
-from meterline.operators import usage
+from meterline.operators import reports, usage
 from meterline.plans import queries
 from meterline.plans.billing_run import BillingRun
 
@@ -32,6 +33,23 @@ def test_usage_is_combined_by_key_before_its_only_shuffle(spark, sf001):
     assert "SortMergeJoin" not in plan
 
 
+def test_row_charges_shuffle_rows_once(spark, sf001):
+    run = BillingRun.from_dir(spark, sf001)
+    args = run.inputs.usage_readings, run.usage_preaggregate, run.crosswalk, run.metered_usage, run.first_rates
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if every table were large
+    try:
+        plan = _plan(reports.usage_row_charges(*args))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert sum("Exchange hashpartitioning(" in line and "file_name" in line for line in plan.splitlines()) == 1  # the files' contract columns
+    assert sum("Exchange hashpartitioning(tenant_id" in line for line in plan.splitlines()) == 3  # rows once; groups and customers
+
+
+def test_only_repeated_rows_are_shuffled_with_their_texts(spark, sf001):
+    plan = _plan(usage.repeated_usage_rows(spark.read.parquet(f"{sf001}/usage_readings.parquet")))
+    assert plan.count("Exchange hashpartitioning(") == 1 and "LeftSemi" in plan and "SortMergeJoin" not in plan
+
+
 def test_billing_plans_have_no_python_or_cross_joins(spark, sf001):
     run = BillingRun.from_dir(spark, sf001, materialize=False)
     for df in [run.usage_rollup, run.terms_with_usage, run.metered_usage]:
@@ -142,6 +160,19 @@ def test_stream_restart_counts_each_row_once(spark, sf001, scratch):
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
 
 
+def test_stream_follows_a_file_whose_contract_column_changes(spark, scratch):
+    from meterline.streaming.usage_preaggregate_stream import USAGE_SCHEMA, current_snapshot, start_usage_preaggregate_stream
+
+    moment, args = dt.datetime(2025, 2, 1), (spark, f"{scratch}/landing/*", f"{scratch}/checkpoint", f"{scratch}/out")
+    landings = [[(0, "a", moment, "1", "x", "s", "2", None, "C1"), (1, "b", moment, "1", "x", "s", "3", None, "C1")],
+                [(2, "b", moment, "1", "x", "s", "5", None, "C1")], [(3, "a", moment, "1", "x", "s", "7", "C2", "C1")]]
+    for n, rows in enumerate(landings):
+        spark.createDataFrame(rows, USAGE_SCHEMA).coalesce(1).write.parquet(f"{scratch}/landing/{n}")
+        start_usage_preaggregate_stream(*args).awaitTermination()
+        got = {(r.contract_key, float(r.meter), r.first_ord, r.rows) for r in current_snapshot(spark, f"{scratch}/out").collect()}
+        assert got == [{("C1", 5.0, 0, 2)}, {("C1", 10.0, 0, 3)}, {("", 2.0, 0, 1), ("C1", 8.0, 1, 2), ("C2", 7.0, 3, 1)}][n]
+
+
 def test_event_stream_restart_counts_each_page_once(spark, sf001, scratch):
     from meterline.operators.events import current_stored_events as batch_current, flatten_event_pages
     from meterline.streaming.stored_event_stream import current_stored_events, start_stored_event_stream
