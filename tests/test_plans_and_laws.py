@@ -45,6 +45,18 @@ def test_row_charges_shuffle_rows_once(spark, sf001):
     assert sum("Exchange hashpartitioning(tenant_id" in line for line in plan.splitlines()) == 4  # rows, their charges, groups and customers: each once
 
 
+def test_coverage_gaps_read_matched_usage_without_shuffling_it(spark, sf001):
+    run = BillingRun.from_dir(spark, sf001)
+    run.matched_usage, run.terms_with_usage  # written once, for billing and for this report
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if every table were large
+    try:
+        plan = _plan(run.coverage_gaps)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning(" in line]
+    assert len(shuffles) == 2 and all("hashpartitioning(stage" in line for line in shuffles)  # terms only
+
+
 def test_only_repeated_rows_are_shuffled_with_their_texts(spark, sf001):
     plan = _plan(usage.repeated_usage_rows(spark.read.parquet(f"{sf001}/usage_readings.parquet")))
     assert plan.count("Exchange hashpartitioning(") == 1 and "LeftSemi" in plan and "SortMergeJoin" not in plan
