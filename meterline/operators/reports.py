@@ -55,18 +55,22 @@ def unbilled_revenue(preaggregate: DataFrame, crosswalk: DataFrame, metered: Dat
     in none of the customer's price books) or `no_match` (priced for another
     contract or tenant only).
     """
-    claimed = preaggregate.join(crosswalk.select("tenant_id", "customer_id"), "tenant_id", "left")
-    left = claimed.alias("r").join(metered.alias("g"), _same_group("r", "g"), "left_anti")
-    sums = left.groupBy("tenant_id", "sku_key", "contract_key", "customer_id").agg(F.sum("rows").alias("rows"), F.sum("meter").cast(METER_TYPE).alias("meter"))
+    billed = metered.select("customer_id", "sku_key", "contract_key").distinct()
+    claimed = preaggregate.select("tenant_id", "sku_key", "contract_key", "rows", "meter").join(crosswalk.select("tenant_id", "customer_id"), "tenant_id", "left")
+    # Partitioned as the billed groups are, so usage is summed and compared with them after one shuffle.
+    sums = (claimed.repartition("customer_id", "sku_key", "contract_key").groupBy("tenant_id", "sku_key", "contract_key", "customer_id")
+            .agg(F.sum("rows").alias("rows"), F.sum("meter").cast(METER_TYPE).alias("meter")).join(billed, ["customer_id", "sku_key", "contract_key"], "left_anti"))
     prices = price_terms.where(~F.col("name").contains(SUPPORT_NAME) & ~F.col("name").contains(PREPAID_NAME)).withColumn("sku", F.lower("name"))
 
-    def first_price(owner: str, out: str) -> DataFrame:
-        first = prices.where(F.col(owner).isNotNull()).groupBy(F.col(owner).alias(f"{out}_of"), F.col("sku").alias(f"{out}_sku")).agg(F.min_by(F.struct("amount_1"), "term_ord").alias(out))
-        return first.withColumn(out, F.when(F.col(out).isNotNull(), read_amount(F.col(f"{out}.amount_1"))))
+    def first_price(owner: str) -> DataFrame:
+        first = prices.where(F.col(owner).isNotNull()).groupBy(F.lit(owner).alias("kind"), F.col(owner).alias("of"), "sku").agg(F.min_by(F.struct("amount_1"), "term_ord").alias("first"))
+        return first.select("kind", "of", "sku", read_amount(F.col("first.amount_1")).alias("rate"))
 
-    sums = sums.join(first_price("customer_id", "own"), (F.col("customer_id") == F.col("own_of")) & (F.col("sku_key") == F.col("own_sku")), "left")
-    sums = sums.join(first_price("tenant_id", "book"), (F.col("tenant_id") == F.col("book_of")) & (F.col("sku_key") == F.col("book_sku")), "left")
-    rate = F.when(F.col("customer_id").isNull(), F.col("book")).otherwise(F.col("own"))
+    # Claimed usage is priced by its customer's terms, other usage by its tenant's.
+    kind = F.when(F.col("customer_id").isNull(), "tenant_id").otherwise("customer_id")
+    same = (kind == F.col("kind")) & (F.coalesce("customer_id", "tenant_id") == F.col("of")) & (F.col("sku_key") == F.col("sku"))
+    sums = sums.join(first_price("customer_id").unionByName(first_price("tenant_id")), same, "left")
+    rate = F.col("rate")
     reason = F.when(F.col("customer_id").isNull(), "unclaimed").when(rate.isNull(), "no_price").otherwise("no_match")
     return sums.select("tenant_id", "sku_key", "contract_key", "customer_id", reason.alias("reason"), "rows", "meter", rate.cast(RATE_TYPE).alias("rate"),
                        F.coalesce(F.col("meter") * rate, F.lit(0)).cast(AMOUNT_TYPE).alias("value"))

@@ -499,7 +499,7 @@ def usage_row_charges(spark: SparkSession, tables_dir: str) -> DataFrame:
 def unbilled_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Usage that nobody is billed for, why, and what it would be worth."""
     r = _run(spark, tables_dir)
-    return reports.unbilled_revenue(r.usage_preaggregate, r.crosswalk, r.metered_usage, r.formatted_terms)
+    return reports.unbilled_revenue(r.usage_preaggregate, r.tenant_owners, r.metered_usage, r.formatted_terms)
 
 
 def rate_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from meterline.operators import reports, usage
 from meterline.plans import queries
 from meterline.plans.billing_run import BillingRun
+from meterline.plans.corrections import run_as_of
+from meterline.sources.tables import BillingInputs
 
 
 def _plan(df) -> str:
@@ -57,6 +59,24 @@ def test_coverage_gaps_read_matched_usage_without_shuffling_it(spark, sf001):
     assert len(shuffles) == 2 and all("hashpartitioning(stage" in line for line in shuffles)  # terms only
 
 
+def test_unbilled_revenue_shuffles_usage_once_by_contract(spark, sf001):
+    run = BillingRun.from_dir(spark, sf001)
+    args = run.usage_preaggregate, run.tenant_owners, run.metered_usage, run.formatted_terms
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if every table were large
+    try:
+        plan = _plan(reports.unbilled_revenue(*args))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert sum("Exchange hashpartitioning(" in line and "contract_key" in line for line in plan.splitlines()) == 2  # usage, and the billed groups
+
+
+def test_usage_as_of_a_moment_is_combined_by_key_before_its_shuffle(spark, sf001):
+    moment = dt.datetime(2025, 2, 3, tzinfo=dt.timezone.utc)
+    landed = run_as_of(BillingInputs.from_dir(spark, sf001), None, moment).inputs.usage_readings
+    assert 0 < landed.count() < spark.read.parquet(f"{sf001}/usage_readings.parquet").count()
+    assert not any("Exchange hashpartitioning(" in line and "sku_name" in line for line in _plan(usage.usage_preaggregate(landed)).splitlines())
+
+
 def test_only_repeated_rows_are_shuffled_with_their_texts(spark, sf001):
     plan = _plan(usage.repeated_usage_rows(spark.read.parquet(f"{sf001}/usage_readings.parquet")))
     assert plan.count("Exchange hashpartitioning(") == 1 and "LeftSemi" in plan and "SortMergeJoin" not in plan
