@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterline.config import RunConfig
 from meterline.functions.numbers import METER_TYPE
 from meterline.operators.publishing import request_key
 from meterline.operators.terms import is_prepaid_name
+from meterline.plans.storage import scratch_path, write_and_read
 
 BILLED_GROUP = ("customer_id", "event_type_id", "event_type_name")
 #: What makes two usage events alike; their idempotency keys do not count.
@@ -40,11 +41,6 @@ def _comparable(events: DataFrame) -> DataFrame:
     return events.select("idempotency_key", "customer_id", "event_type_id", F.coalesce("invoice_split_key", F.lit("")).alias("invoice_split_key"), F.col("value").cast(METER_TYPE).alias("value"))
 
 
-def _same(one: str, other: str) -> Column:
-    conditions = [F.col(f"{one}.{c}").eqNullSafe(F.col(f"{other}.{c}")) for c in ALIKE]
-    return conditions[0] & conditions[1] & conditions[2] & conditions[3]
-
-
 def event_differences(wanted: DataFrame, stored: DataFrame) -> DataFrame:
     """Sets of alike events that are wanted and stored in different numbers.
 
@@ -59,17 +55,20 @@ def event_differences(wanted: DataFrame, stored: DataFrame) -> DataFrame:
 def _as_many(events: DataFrame, differences: DataFrame, action: str) -> DataFrame:
     """Of each set of alike events, as many members as the difference asks for.
 
-    Members are numbered in parts by their key, each part after the sizes of the
-    parts before, so a set that holds most events is not one task.
+    Members are numbered in parts by their key, and each part gives what the
+    parts before it leave, so a set that holds most events is not one task. Only
+    the sizes of parts meet the differences; the events are shuffled once. A set
+    is one struct, whose nulls are equal.
     """
-    asked = differences.where(F.col("action") == action)
-    members = (events.alias("e").join(asked.alias("d"), _same("e", "d")).select("e.*", F.col("d.events").alias("asked"))
-               .withColumn("part", F.pmod(F.xxhash64("idempotency_key"), F.lit(PARTS))))
-    before = Window.partitionBy(*ALIKE).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    sizes = members.groupBy(*ALIKE, "part").agg(F.count("*").alias("size")).withColumn("before", F.coalesce(F.sum("size").over(before), F.lit(0)))
-    placed = members.alias("m").join(sizes.alias("s"), _same("m", "s") & (F.col("m.part") == F.col("s.part"))).select("m.*", "s.before")
-    number = F.col("before") + F.row_number().over(Window.partitionBy(*ALIKE, "part").orderBy("idempotency_key"))
-    return placed.withColumn("number", number).where("number <= asked").drop("asked", "part", "before", "number")
+    alike, one_part = F.struct(*ALIKE).alias("alike"), Window.partitionBy("alike", "part")
+    members = events.select("idempotency_key", alike, F.pmod(F.xxhash64("idempotency_key"), F.lit(PARTS)).alias("part"))
+    asked = differences.where(F.col("action") == action).select(alike, F.col("events").alias("asked"))
+    before = Window.partitionBy("alike").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    left = F.col("asked") - F.coalesce(F.sum("size").over(before), F.lit(0))
+    shares = (members.groupBy("alike", "part").agg(F.count("*").alias("size")).join(asked, "alike")
+              .select("alike", "part", left.alias("share")).where("share > 0"))
+    numbered = members.withColumn("number", F.row_number().over(one_part.orderBy("idempotency_key")))
+    return numbered.join(shares, ["alike", "part"]).where("number <= share").select("idempotency_key", "alike.*")
 
 
 def events_to_retract(stored: DataFrame, differences: DataFrame) -> DataFrame:
@@ -82,15 +81,13 @@ def events_to_send(wanted: DataFrame, stored: DataFrame, differences: DataFrame,
 
     The platform takes each key once. An event whose own key is stored already,
     with another value say, is sent under a key made from its own and from what
-    it holds.
+    it holds. Events are looked up among the stored ones once and written; only
+    those sent under another key are looked up again.
     """
     keys = stored.select(F.col("idempotency_key").alias("stored_key")).distinct()
-    other = request_key("resync", config, "idempotency_key", *ALIKE)
-
-    def stored_or_not(rows: DataFrame) -> DataFrame:
-        return rows.join(keys, F.col("idempotency_key") == F.col("stored_key"), "left")
-
-    rows = stored_or_not(_comparable(wanted)).withColumn("idempotency_key", F.when(F.col("stored_key").isNull(), F.col("idempotency_key")).otherwise(other)).drop("stored_key")
-    free = stored_or_not(rows).where("stored_key is null").drop("stored_key")
+    looked_up = _comparable(wanted).join(keys, F.col("idempotency_key") == F.col("stored_key"), "left")
+    looked_up = write_and_read(looked_up.withColumn("is_stored", F.col("stored_key").isNotNull()).drop("stored_key"), scratch_path(wanted.sparkSession, "wanted-events"))
+    renamed = looked_up.where("is_stored").withColumn("idempotency_key", request_key("resync", config, "idempotency_key", *ALIKE))
+    free = looked_up.where("not is_stored").unionByName(renamed.join(keys, F.col("idempotency_key") == F.col("stored_key"), "left_anti"))
     return _as_many(free, differences, "send").select("idempotency_key", "customer_id", "event_type_id", F.lit(config.event_datetime).alias("datetime"),
                                                       "value", F.lit("").alias("differentiator"), "invoice_split_key")

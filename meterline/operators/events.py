@@ -72,8 +72,15 @@ def listed_events(pages: DataFrame) -> DataFrame:
 
 def flatten_event_pages(pages: DataFrame) -> DataFrame:
     """One row per listed event. Identical page rows are one page; an event
-    listed twice stays as two rows."""
-    return listed_events(pages.select("page_no", "fetched_at", "body").distinct()).select(*STORED_EVENT_COLUMNS)
+    listed twice stays as two rows.
+
+    Hashes of the pages are counted first, so only pages whose hash occurs again
+    are shuffled with their bodies; the bodies decide which are identical.
+    """
+    hashed = pages.select("page_no", "fetched_at", "body", F.xxhash64("page_no", "fetched_at", "body").alias("hash"))
+    again = F.broadcast(hashed.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash"))
+    once, repeated = hashed.join(again, "hash", "left_anti"), hashed.join(again, "hash", "left_semi")
+    return listed_events(once.drop("hash").unionByName(repeated.drop("hash").distinct())).select(*STORED_EVENT_COLUMNS)
 
 
 def current_stored_events(events: DataFrame) -> DataFrame:

@@ -8,9 +8,11 @@ from collections import Counter
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from meterline.config import RunConfig
 from meterline.operators import corrections
+from meterline.operators.events import flatten_event_pages
 from meterline.operators.usage import usage_preaggregate
 from meterline.plans.billing_run import BillingRun
 from meterline.plans.corrections import event_resync_run, late_usage_adjustment_run
@@ -79,6 +81,17 @@ def test_alike_events_are_matched_by_number(spark):
     assert corrections.event_differences(wanted, spark.createDataFrame(after, EVENT)).count() == 0
 
 
+def test_only_repeated_pages_and_each_event_once_are_shuffled(spark, sf0001):
+    pages = flatten_event_pages(spark.read.parquet(f"{sf0001}/event_pages.parquet"))._jdf.queryExecution().executedPlan().toString()
+    assert sum("Exchange hashpartitioning(" in line and "body" in line for line in pages.splitlines()) == 1
+    assert "LeftSemi" in pages and "LeftAnti" in pages and "SortMergeJoin" not in pages
+    # Events made up for the test.
+    stored = spark.range(1000).selectExpr("string(id) as idempotency_key", "'a' as customer_id", "'t' as event_type_id", "'' as invoice_split_key", "decimal(id % 10) as value")
+    differences = corrections.event_differences(stored.limit(0), stored)
+    plan = corrections.events_to_retract(stored, differences.withColumn("events", F.lit(7)))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join") == 2
+
+
 def test_resync_leaves_nothing_for_a_second_run(spark, sf0001, scratch, monkeypatch):
     differences = event_resync_run(spark, sf0001, f"{scratch}/first")
     assert differences.count() > 0
